@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import patients
+from carelake.plans import diseases, patients
 from carelake.sources.tables import CareTables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -38,3 +38,25 @@ cohort_listing = _on_folder(patients.cohort_listing)
 cohort_listing_spec = _on_folder(patients.cohort_listing_spec)
 repeat_patients = _on_folder(patients.repeat_patients)
 gender_claim_ratio = _on_folder(patients.gender_claim_ratio)
+
+# Diseases
+disease_gender_ratio = _on_folder(diseases.disease_gender_ratio)
+disease_gender_counts = _on_folder(diseases.disease_gender_counts)
+disease_gender_counts_spec = _on_folder(diseases.disease_gender_counts_spec)
+disease_gender_report = _on_folder(diseases.disease_gender_report)
+disease_gender_report_spec = _on_folder(diseases.disease_gender_report_spec)
+household_disease_clusters = _on_folder(diseases.household_disease_clusters)
+household_disease_clusters_spec = _on_folder(diseases.household_disease_clusters_spec)
+disease_claim_counts = _on_folder(diseases.disease_claim_counts)
+disease_claim_counts_spec = _on_folder(diseases.disease_claim_counts_spec)
+disease_claim_level = _on_folder(diseases.disease_claim_level)
+state_disease_extremes = _on_folder(diseases.state_disease_extremes)
+state_disease_extremes_spec = _on_folder(diseases.state_disease_extremes_spec)
+state_disease_rollup = _on_folder(diseases.state_disease_rollup)
+state_disease_rollup_spec = _on_folder(diseases.state_disease_rollup_spec)
+top_disease_per_city = _on_folder(diseases.top_disease_per_city)
+city_disease_ranking = _on_folder(diseases.city_disease_ranking)
+city_disease_ranking_spec = _on_folder(diseases.city_disease_ranking_spec)
+most_treated_disease = _on_folder(diseases.most_treated_disease)
+treated_count = _on_folder(diseases.treated_count)
+treated_count_spec = _on_folder(diseases.treated_count_spec)
