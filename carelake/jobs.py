@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import diseases, patients
+from carelake.plans import diseases, geography, patients
 from carelake.sources.tables import CareTables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -60,3 +60,16 @@ city_disease_ranking_spec = _on_folder(diseases.city_disease_ranking_spec)
 most_treated_disease = _on_folder(diseases.most_treated_disease)
 treated_count = _on_folder(diseases.treated_count)
 treated_count_spec = _on_folder(diseases.treated_count_spec)
+
+# States and cities
+state_claim_ratio = _on_folder(geography.state_claim_ratio)
+state_person_patient_ratio = _on_folder(geography.state_person_patient_ratio)
+state_unclaimed_share = _on_folder(geography.state_unclaimed_share)
+state_unclaimed_share_spec = _on_folder(geography.state_unclaimed_share_spec)
+city_patient_share = _on_folder(geography.city_patient_share)
+city_patient_share_spec = _on_folder(geography.city_patient_share_spec)
+city_entity_counts = _on_folder(geography.city_entity_counts)
+city_entity_counts_spec = _on_folder(geography.city_entity_counts_spec)
+underserved_cities = _on_folder(geography.underserved_cities)
+state_recommendation = _on_folder(geography.state_recommendation)
+state_recommendation_spec = _on_folder(geography.state_recommendation_spec)
