@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import diseases, geography, patients
+from carelake.plans import diseases, geography, patients, pharmacies
 from carelake.sources.tables import CareTables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -73,3 +73,26 @@ city_entity_counts_spec = _on_folder(geography.city_entity_counts_spec)
 underserved_cities = _on_folder(geography.underserved_cities)
 state_recommendation = _on_folder(geography.state_recommendation)
 state_recommendation_spec = _on_folder(geography.state_recommendation_spec)
+
+# Pharmacies and prescriptions
+pharmacy_inventory_value = _on_folder(pharmacies.pharmacy_inventory_value)
+pharmacy_inventory_value_spec = _on_folder(pharmacies.pharmacy_inventory_value_spec)
+pharmacy_quantity_stats = _on_folder(pharmacies.pharmacy_quantity_stats)
+pharmacy_quantity_stats_spec = _on_folder(pharmacies.pharmacy_quantity_stats_spec)
+exclusive_prescriptions_by_pharmacy = _on_folder(pharmacies.exclusive_prescriptions_by_pharmacy)
+tax_class_quantity = _on_folder(pharmacies.tax_class_quantity)
+prescription_quantity_tags = _on_folder(pharmacies.prescription_quantity_tags)
+pharmacy_prescription_tags = _on_folder(pharmacies.pharmacy_prescription_tags)
+above_average_prescriptions = _on_folder(pharmacies.above_average_prescriptions)
+inventory_tags = _on_folder(pharmacies.inventory_tags)
+inventory_tags_spec = _on_folder(pharmacies.inventory_tags_spec)
+pharmacy_dispensed_quantity = _on_folder(pharmacies.pharmacy_dispensed_quantity)
+pharmacy_dispensed_quantity_spec = _on_folder(pharmacies.pharmacy_dispensed_quantity_spec)
+pharmacy_disease_year_pivot = _on_folder(pharmacies.pharmacy_disease_year_pivot)
+top_pharmacies_for_disease = _on_folder(pharmacies.top_pharmacies_for_disease)
+top_pharmacies_for_disease_spec = _on_folder(pharmacies.top_pharmacies_for_disease_spec)
+pharmacies_stocking = _on_folder(pharmacies.pharmacies_stocking)
+pharmacy_cost_estimate = _on_folder(pharmacies.pharmacy_cost_estimate)
+pharmacy_cost_estimate_spec = _on_folder(pharmacies.pharmacy_cost_estimate_spec)
+pharmacy_prescription_rollup = _on_folder(pharmacies.pharmacy_prescription_rollup)
+pharmacy_prescription_rollup_spec = _on_folder(pharmacies.pharmacy_prescription_rollup_spec)

@@ -71,3 +71,22 @@ def plans_with_company(t: CareTables) -> DataFrame:
     """Plans (first row per uin) with their insurer; inner join on companyID."""
     company = t.insurancecompany.select("companyID", "companyName")
     return t.plans().join(company, "companyID")
+
+
+def treated_in(t: CareTables, where: Column) -> DataFrame:
+    """IDs of treatments matching a date filter; for semi joins, so repeated
+    treatment rows never multiply prescriptions."""
+    return t.treatment.where(where).select("treatmentID")
+
+
+def prescriptions_with_treatment(t: CareTables, columns: Sequence[str | Column],
+                                 treatment_columns: Sequence[str | Column],
+                                 where: Column | None = None) -> DataFrame:
+    """Distinct prescriptions joined to the distinct treatment they belong to.
+
+    ``where`` filters the treatments (a date range, typically) before the
+    join, so only the matching treatment rows are shuffled.
+    """
+    presc = t.prescriptions("treatmentID", *columns).where(F.col("treatmentID").isNotNull())
+    treat = t.treatments(*treatment_columns, where=where)
+    return presc.join(treat, "treatmentID")

@@ -87,27 +87,30 @@ class CareTables:
 
     # Clean views ---------------------------------------------------------
 
-    def facts(self, name: str, *columns: str, where: Column | None = None) -> DataFrame:
+    def facts(self, name: str, *columns: str | Column, where: Column | None = None) -> DataFrame:
         """One row per key of a fact feed, with the key and the given columns.
 
-        The filter is applied before the de-duplication so that it reaches
-        the Parquet scan; the de-duplication shuffles on the key alone, which
-        spreads evenly however skewed the other columns are.
+        Columns may be names or aliased expressions; expressions are computed
+        before the de-duplication, so a prescription's line array can be
+        reduced to the scalars a report needs before anything is shuffled.
+        The filter is applied first as well, so that it reaches the Parquet
+        scan. The de-duplication shuffles on the key alone, which spreads
+        evenly however skewed the other columns are.
         """
         keys = list(FACT_KEYS[name])
         df = self[name]
         if where is not None:
             df = df.where(where)
-        cols = keys + [c for c in columns if c not in keys]
+        cols = keys + [c for c in columns if not (isinstance(c, str) and c in keys)]
         return df.select(*cols).dropDuplicates(keys)
 
-    def treatments(self, *columns: str, where: Column | None = None) -> DataFrame:
+    def treatments(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
         return self.facts("treatment", *columns, where=where)
 
-    def claims(self, *columns: str, where: Column | None = None) -> DataFrame:
+    def claims(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
         return self.facts("claim", *columns, where=where)
 
-    def prescriptions(self, *columns: str, where: Column | None = None) -> DataFrame:
+    def prescriptions(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
         return self.facts("prescription", *columns, where=where)
 
     def plans(self) -> DataFrame:
@@ -134,10 +137,13 @@ class CareTables:
         Columns: prescriptionID, the requested prescription columns, medicineID,
         quantity. A medicine listed twice in one prescription gives two rows.
         """
-        presc = self.prescriptions(*columns, "lines", where=where)
-        return presc.select("prescriptionID", *columns,
-                            F.explode("lines").alias("line")).select(
-            "prescriptionID", *columns,
-            F.col("line.medicineID").alias("medicineID"),
-            F.col("line.quantity").alias("quantity"))
+        return explode_lines(self.prescriptions(*columns, "lines", where=where), columns)
 
+
+def explode_lines(prescriptions: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
+    """Flatten a prescriptions frame's ``lines`` into one row per element."""
+    columns = list(columns)
+    return prescriptions.select("prescriptionID", *columns, F.explode("lines").alias("line")).select(
+        "prescriptionID", *columns,
+        F.col("line.medicineID").alias("medicineID"),
+        F.col("line.quantity").alias("quantity"))

@@ -23,24 +23,51 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat()
     return v
 
 
-def normalise(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _exact_part(row):
+    return tuple("<float>" if isinstance(v, float) else v for v in row)
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, float) else (2, f"{v:.6g}")
+                 for v in row)
+
+
+def _close(a, b) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def diff(spark_rows, oracle_rows, limit: int = 5) -> str:
-    a, b = normalise(spark_rows), normalise(oracle_rows)
-    if a == b:
+    """Empty when both sides hold the same multiset of rows; floats are
+    compared with a relative tolerance of 1e-9."""
+    a = [tuple(_norm(v) for v in r) for r in spark_rows]
+    b = [tuple(_norm(v) for v in r) for r in oracle_rows]
+    if Counter(a) == Counter(b):
         return ""
-    only_a = list((a - b).items())[:limit]
-    only_b = list((b - a).items())[:limit]
-    return (f"spark={sum(a.values())} oracle={sum(b.values())}\n"
+    if len(a) == len(b) and Counter(map(_exact_part, a)) == Counter(map(_exact_part, b)):
+        groups_a, groups_b = {}, {}
+        for r in a:
+            groups_a.setdefault(_exact_part(r), []).append(r)
+        for r in b:
+            groups_b.setdefault(_exact_part(r), []).append(r)
+        if all(all(_close(x, y) for x, y in zip(sorted(groups_a[k], key=_sort_key),
+                                                  sorted(groups_b[k], key=_sort_key)))
+               for k in groups_a):
+            return ""
+    ca, cb = Counter(a), Counter(b)
+    only_a = list((ca - cb).items())[:limit]
+    only_b = list((cb - ca).items())[:limit]
+    return (f"spark={len(a)} oracle={len(b)}\n"
             f"only in spark: {only_a}\nonly in oracle: {only_b}")
