@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import diseases, geography, patients, pharmacies
+from carelake.plans import diseases, geography, insurance, medicines, patients, pharmacies, rollups
 from carelake.sources.tables import CareTables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,6 +28,18 @@ def _on_folder(report: Callable[..., DataFrame], **params) -> Job:
     return job
 
 
+def _on_table(report: Callable[..., DataFrame], table: str, **params) -> Job:
+    """A job for a report that reads a single table."""
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return report(CareTables.from_folder(spark, folder)[table], **params)
+
+    job.__name__ = report.__name__
+    job.__qualname__ = report.__name__
+    job.__doc__ = report.__doc__
+    job.report = report
+    return job
+
+
 # Patients
 treatments_by_age_band = _on_folder(patients.treatments_by_age_band)
 treatments_by_age = _on_folder(patients.treatments_by_age)
@@ -96,3 +108,32 @@ pharmacy_cost_estimate = _on_folder(pharmacies.pharmacy_cost_estimate)
 pharmacy_cost_estimate_spec = _on_folder(pharmacies.pharmacy_cost_estimate_spec)
 pharmacy_prescription_rollup = _on_folder(pharmacies.pharmacy_prescription_rollup)
 pharmacy_prescription_rollup_spec = _on_folder(pharmacies.pharmacy_prescription_rollup_spec)
+
+# Medicines
+medicine_type_labels = _on_table(medicines.medicine_type_labels, "medicine")
+medicine_price_vs_average = _on_table(medicines.medicine_price_vs_average, "medicine")
+medicine_price_vs_average_spec = _on_table(medicines.medicine_price_vs_average_spec, "medicine")
+medicine_price_bands = _on_table(medicines.medicine_price_bands, "medicine")
+medicine_price_bands_spec = _on_table(medicines.medicine_price_bands_spec, "medicine")
+top_substance_makers = _on_table(medicines.top_substance_makers, "medicine")
+
+# Insurance
+plan_extremes_per_disease = _on_folder(insurance.plan_extremes_per_disease)
+plan_claim_counts = _on_folder(insurance.plan_claim_counts)
+company_plan_extremes = _on_folder(insurance.company_plan_extremes)
+company_plan_extremes_spec = _on_folder(insurance.company_plan_extremes_spec)
+insurer_state_targeting = _on_folder(insurance.insurer_state_targeting)
+insurer_state_targeting_spec = _on_folder(insurance.insurer_state_targeting_spec)
+plan_claim_extremes = _on_folder(insurance.plan_claim_extremes)
+plan_claim_extremes_spec = _on_folder(insurance.plan_claim_extremes_spec)
+company_plan_performance = _on_folder(insurance.company_plan_performance)
+company_plan_performance_spec = _on_folder(insurance.company_plan_performance_spec)
+average_claim_balance = _on_folder(insurance.average_claim_balance)
+year_plan_rollup = _on_folder(insurance.year_plan_rollup)
+year_plan_rollup_spec = _on_folder(insurance.year_plan_rollup_spec)
+
+# Rollups
+state_gender_rollup = _on_folder(rollups.state_gender_rollup)
+state_gender_rollup_spec = _on_folder(rollups.state_gender_rollup_spec)
+disease_gender_rollup = _on_folder(rollups.disease_gender_rollup)
+disease_gender_rollup_spec = _on_folder(rollups.disease_gender_rollup_spec)
