@@ -10,8 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.plans import diseases, geography, insurance, medicines, patients, pharmacies, rollups
+from carelake.plans import (changes, diseases, geography, insurance, medicines, patients, pharmacies, quality,
+                            refresh, rollups)
+from carelake.session import new_work_folder
+from carelake.sources import store
+from carelake.sources.tables import read_table
 from carelake.sources.tables import CareTables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -25,6 +30,7 @@ def _on_folder(report: Callable[..., DataFrame], **params) -> Job:
     job.__qualname__ = report.__name__
     job.__doc__ = report.__doc__
     job.report = report
+    job.kind = "report"
     return job
 
 
@@ -36,7 +42,8 @@ def _on_table(report: Callable[..., DataFrame], table: str, **params) -> Job:
     job.__name__ = report.__name__
     job.__qualname__ = report.__name__
     job.__doc__ = report.__doc__
-    job.report = report
+    job.report = lambda t: report(t[table], **params)
+    job.kind = "report"
     return job
 
 
@@ -137,3 +144,148 @@ state_gender_rollup = _on_folder(rollups.state_gender_rollup)
 state_gender_rollup_spec = _on_folder(rollups.state_gender_rollup_spec)
 disease_gender_rollup = _on_folder(rollups.disease_gender_rollup)
 disease_gender_rollup_spec = _on_folder(rollups.disease_gender_rollup_spec)
+
+
+# Tables, checks and changes. These jobs write what they produce under a
+# fresh folder of the cluster's checkpoint root and return it read back.
+
+def _write_and_read(spark: SparkSession, df: DataFrame, purpose: str, name: str, **write_args) -> DataFrame:
+    root = new_work_folder(spark, purpose)
+    store.write_table(df, root, name, **write_args)
+    return store.read_stored(spark, root, name)
+
+
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored treatment row, repeated rows included, with the declared types."""
+    return read_table(spark, folder, "treatment")
+
+
+def write_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store disease with mode replace, then again with create_if_absent
+    (which keeps the stored rows), and read the table back."""
+    disease = CareTables.from_folder(spark, folder).disease
+    root = new_work_folder(spark, "write_tables")
+    store.write_table(disease, root, "disease", store.REPLACE)
+    store.write_table(disease.limit(0), root, "disease", store.CREATE_IF_ABSENT)
+    return store.read_stored(spark, root, "disease")
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the constraint violation report."""
+    report = quality.constraint_violations(CareTables.from_folder(spark, folder))
+    return _write_and_read(spark, report, "constraint_violations", "violations")
+
+
+def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the foreign-key orphan report."""
+    report = quality.foreign_key_orphans(CareTables.from_folder(spark, folder))
+    return _write_and_read(spark, report, "foreign_key_orphans", "orphans")
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the repeated-delivery report of the fact feeds."""
+    report = quality.duplicate_deliveries(CareTables.from_folder(spark, folder))
+    return _write_and_read(spark, report, "duplicate_deliveries", "duplicates")
+
+
+late_stock_rows = _on_folder(quality.late_stock_rows)
+late_stock_rows.kind = "check"
+
+
+def insert_ignore_plans(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the plans insert-ignore style, write the plan table and the
+    ignored rows, and return the plan table."""
+    t = CareTables.from_folder(spark, folder)
+    root = new_work_folder(spark, "insert_ignore_plans")
+    existing = store.read_stored(spark, root, "insuranceplan") if store.table_exists(spark, root, "insuranceplan") else None
+    table, ignored = changes.insert_ignore_plans(t, existing)
+    store.write_table(table, root, "insuranceplan")
+    store.write_table(ignored, root, "insuranceplan_ignored")
+    return store.read_stored(spark, root, "insuranceplan")
+
+
+def stock_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the stock feed into a stored stock snapshot and return it."""
+    t = CareTables.from_folder(spark, folder)
+    root = new_work_folder(spark, "stock_snapshot_merge")
+    current = store.read_stored(spark, root, "stock") if store.table_exists(spark, root, "stock") else None
+    store.write_table(changes.merge_stock(t.stock_update, current), root, "stock")
+    return store.read_stored(spark, root, "stock").select("pharmacyID", "medicineID", "quantity", "discount")
+
+
+assign_log_sequence = _on_folder(changes.assign_log_sequence)
+assign_log_sequence.kind = "change"
+clean_text_names = _on_folder(changes.clean_text_names)
+clean_text_names.kind = "change"
+
+
+def inventory_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the stock changes of the feed to a stored change log, write
+    the new stock snapshot, and return the log."""
+    t = CareTables.from_folder(spark, folder)
+    root = new_work_folder(spark, "inventory_change_log")
+    log_exists = store.table_exists(spark, root, "keeplog")
+    start = store.read_stored(spark, root, "keeplog").agg(F.max("id")) if log_exists else 0
+    log = changes.inventory_change_log(t.stock_update, start)
+    store.write_table(log, root, "keeplog", store.APPEND)
+    store.write_table(changes.merge_stock(t.stock_update), root, "stock")
+    return store.read_stored(spark, root, "keeplog")
+
+
+def residence_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the treatment residence table, partitioned by year and sorted by
+    date, and return it."""
+    joined = refresh.residence_join(CareTables.from_folder(spark, folder)).withColumn("year", F.year("date"))
+    back = _write_and_read(spark, joined, "residence_join", "residence",
+                           partition_by=["year"], sort_within=["year", "date"])
+    return back.drop("year")
+
+
+def claims_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the claimed-treatment table and return it."""
+    joined = refresh.claims_join(CareTables.from_folder(spark, folder))
+    return _write_and_read(spark, joined, "claims_join", "claims")
+
+
+def prescription_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the prescription lines table and return it."""
+    lines = refresh.prescription_lines(CareTables.from_folder(spark, folder))
+    return _write_and_read(spark, lines, "prescription_lines", "prescription_lines")
+
+
+def curate_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the curated tables and return their row counts."""
+    t = CareTables.from_folder(spark, folder)
+    root = new_work_folder(spark, "curate_fact_tables")
+    versions = refresh.write_curated(t, root)
+    return refresh.table_sizes(spark, root, sorted(versions))
+
+
+def nightly_reports() -> dict[str, Callable[..., DataFrame]]:
+    """The reports the scheduled refresh runs, by name, each a function of
+    the table bundle with default parameters."""
+    return {name: job.report for name, job in globals().items()
+            if callable(job) and getattr(job, "report", None) is not None and getattr(job, "kind", "") == "report"}
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled workload: curate the fact tables, validate the raw
+    tables, merge the stock snapshot, append the stock change log, and run
+    every report over the curated tables, writing each result. Returns one
+    row per step with the rows it wrote."""
+    raw = CareTables.from_folder(spark, folder)
+    root = new_work_folder(spark, "nightly_refresh")
+    written = list(refresh.write_curated(raw, root))
+    checks = {"constraint_violations": quality.constraint_violations(raw),
+              "foreign_key_orphans": quality.foreign_key_orphans(raw),
+              "duplicate_deliveries": quality.duplicate_deliveries(raw)}
+    for name, df in checks.items():
+        store.write_table(df, root, name)
+        written.append(name)
+    store.write_table(changes.inventory_change_log(raw.stock_update), root, "keeplog", store.APPEND)
+    written.append("keeplog")
+    curated = refresh.read_curated(spark, root)
+    for name, report in nightly_reports().items():
+        store.write_table(report(curated), root, f"report_{name}")
+        written.append(f"report_{name}")
+    return refresh.table_sizes(spark, root, written)

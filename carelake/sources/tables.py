@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from carelake.operators.dedupe import first_in_order, latest_by_seq
 from carelake.sources.schemas import FACT_KEYS, SCHEMAS, TABLE_NAMES
 
-# Column carrying a plan row's position in its source files.
+# Column carrying a row's position in its source files: the order in which
+# plan rows were inserted and stock rows were delivered.
 FILE_ORDER = "_file_order"
+ORDERED_TABLES = ("insuranceplan", "stock_update")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,18 +46,21 @@ def read_table(spark: SparkSession, folder: str, name: str,
 class CareTables:
     """One DataFrame per table plus the clean views derived from them."""
 
-    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame]):
+    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame], clean: bool = False):
+        """``clean`` declares the fact tables already reduced to one row per
+        key and the plans to one row per uin (curated tables), so the views
+        below skip that work."""
         missing = [n for n in TABLE_NAMES if n not in frames]
         if missing:
             raise ValueError(f"missing tables: {missing}")
         self.spark = spark
+        self.clean = clean
         self._frames = dict(frames)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "CareTables":
         """Tables stored as ``<folder>/<name>.parquet``."""
-        frames = {name: read_table(spark, folder, name,
-                                   with_file_order=(name == "insuranceplan"))
+        frames = {name: read_table(spark, folder, name, with_file_order=name in ORDERED_TABLES)
                   for name in TABLE_NAMES}
         return cls(spark, frames)
 
@@ -70,12 +75,19 @@ class CareTables:
         for name in TABLE_NAMES:
             df = frames.get(name)
             full[name] = df if df is not None else spark.createDataFrame([], SCHEMAS[name])
-        if FILE_ORDER not in full["insuranceplan"].columns:
-            full["insuranceplan"] = full["insuranceplan"].withColumn(
-                FILE_ORDER, F.struct(F.lit("").alias("file"),
-                                     F.monotonically_increasing_id().alias("row")))
+        for name in ORDERED_TABLES:
+            if FILE_ORDER not in full[name].columns:
+                full[name] = full[name].withColumn(
+                    FILE_ORDER, F.struct(F.lit("").alias("file"),
+                                         F.monotonically_increasing_id().alias("row")))
         return cls(spark, full)
 
+    def in_file_order(self, name: str) -> DataFrame:
+        """A table with its declared columns plus ``_file_order``."""
+        if FILE_ORDER not in self._frames[name].columns:
+            raise ValueError(f"{name} carries no file order")
+        return self._frames[name].select(*SCHEMAS[name].fieldNames(), FILE_ORDER)
+
     def __getitem__(self, name: str) -> DataFrame:
         """A table as stored, with its declared columns only."""
         return self._frames[name].select(*SCHEMAS[name].fieldNames())
@@ -102,6 +114,8 @@ class CareTables:
         if where is not None:
             df = df.where(where)
         cols = keys + [c for c in columns if not (isinstance(c, str) and c in keys)]
+        if self.clean:
+            return df.select(*cols)
         return df.select(*cols).dropDuplicates(keys)
 
     def treatments(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
@@ -119,6 +133,8 @@ class CareTables:
         A later row with an already-seen ``uin`` is ignored, as an
         insert-ignore load would do.
         """
+        if self.clean:
+            return self.insuranceplan
         return first_in_order(self._frames["insuranceplan"], ["uin"],
                               ["planName", "companyID"], F.col(FILE_ORDER))
 
