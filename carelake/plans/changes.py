@@ -93,8 +93,8 @@ def update_stock(stock: DataFrame, where: Column, quantity: int) -> tuple[DataFr
 
 
 STOCK_SNAPSHOT_MERGE_SQL = """
-SELECT pharmacyID, medicineID, arg_max(quantity, seq) AS quantity, arg_max(discount, seq) AS discount
-FROM stock_update GROUP BY 1, 2
+SELECT pharmacyID, medicineID, quantity, discount FROM stock_update
+QUALIFY row_number() OVER (PARTITION BY pharmacyID, medicineID ORDER BY seq DESC) = 1
 """
 
 

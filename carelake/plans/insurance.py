@@ -102,7 +102,10 @@ def company_plan_extremes_spec(t: CareTables) -> DataFrame:
 
 COMPANY_PLAN_EXTREMES_SPEC_SQL = f"""
 WITH c AS (SELECT p.companyID, p.planName, count(*) AS k FROM {_CLAIMED_SQL} x JOIN {_PLANS_SQL} p ON p.uin = x.uin GROUP BY 1, 2),
-g AS (SELECT companyID, arg_min(planName, (-k, planName)) AS most_claimed, arg_min(planName, (k, planName)) AS least_claimed FROM c GROUP BY 1)
+r AS (SELECT *, row_number() OVER (PARTITION BY companyID ORDER BY k DESC, planName NULLS FIRST) AS hi,
+             row_number() OVER (PARTITION BY companyID ORDER BY k, planName NULLS FIRST) AS lo FROM c),
+g AS (SELECT companyID, max(planName) FILTER (WHERE hi = 1) AS most_claimed,
+             max(planName) FILTER (WHERE lo = 1) AS least_claimed FROM r GROUP BY 1)
 SELECT ic.companyName, g.most_claimed, g.least_claimed FROM g JOIN insurancecompany ic ON ic.companyID = g.companyID
 """
 
