@@ -29,10 +29,11 @@ _CLAIMED_SQL = """
 
 
 def _claims_per_plan(t: CareTables, by: Sequence = (), where=None) -> DataFrame:
-    """Claimed treatments per (uin, by...), pre-aggregated before the plan join."""
-    keys = [F.col(b) if isinstance(b, str) else b for b in by]
-    return (claimed_treatments(t, ("diseaseID", "date", "patientID"), where=where)
-            .groupBy("uin", *keys).agg(F.count(F.lit(1)).alias("n")))
+    """Claimed treatments per (uin, by...), pre-aggregated before the plan
+    join; ``by`` holds treatment column names or aliased expressions."""
+    names = [b if isinstance(b, str) else t.treatment.select(b).columns[0] for b in by]
+    return (claimed_treatments(t, list(by), where=where)
+            .groupBy("uin", *names).agg(F.count(F.lit(1)).alias("n")))
 
 
 def plan_extremes_per_disease(t: CareTables) -> DataFrame:

@@ -33,16 +33,18 @@ def residents(t: CareTables, through_patient: bool = True) -> DataFrame:
     return people
 
 
-def treatment_counts(t: CareTables, by: Sequence[str] = (), where: Column | None = None,
+def treatment_counts(t: CareTables, by: Sequence[str | Column] = (), where: Column | None = None,
                      count: str = "n") -> DataFrame:
     """Distinct treatments counted per patient and the given treatment columns.
 
-    Expressions in ``by`` may be column names of treatment or aliased Columns.
+    ``by`` holds treatment column names or aliased expressions over them
+    (``F.year("date").alias("year")``); only those columns and the patient
+    are carried through the de-duplication.
     """
-    keys = [F.col(b) if isinstance(b, str) else b for b in by]
-    base = t.treatments("patientID", "date", "diseaseID", "claimID", where=where)
-    return (base.where(F.col("patientID").isNotNull())
-            .groupBy("patientID", *keys).agg(F.count(F.lit(1)).alias(count)))
+    names = [b if isinstance(b, str) else t.treatment.select(b).columns[0] for b in by]
+    base = t.treatments("patientID", *by, where=F.col("patientID").isNotNull() if where is None
+                        else (where & F.col("patientID").isNotNull()))
+    return base.groupBy("patientID", *names).agg(F.count(F.lit(1)).alias(count))
 
 
 def resident_treatment_counts(t: CareTables, by: Sequence[str] = (), where: Column | None = None,
@@ -55,14 +57,15 @@ def resident_treatment_counts(t: CareTables, by: Sequence[str] = (), where: Colu
     return counts.join(residents(t, through_patient), "patientID")
 
 
-def claimed_treatments(t: CareTables, columns: Sequence[str] = ("diseaseID", "date"),
+def claimed_treatments(t: CareTables, columns: Sequence[str | Column] = ("diseaseID", "date"),
                        where: Column | None = None) -> DataFrame:
     """Distinct treatments joined to their distinct claim rows.
 
     Columns: treatmentID, claimID, balance, uin and the requested treatment
     columns. Treatments whose claimID has no claim row drop out.
     """
-    treat = t.treatments("claimID", *columns, where=where).where(F.col("claimID").isNotNull())
+    not_null = F.col("claimID").isNotNull()
+    treat = t.treatments("claimID", *columns, where=not_null if where is None else where & not_null)
     claim = t.claims("balance", "uin")
     return treat.join(claim, "claimID")
 

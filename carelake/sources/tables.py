@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelake.operators.dedupe import first_in_order, latest_by_seq
 from carelake.sources.schemas import FACT_KEYS, SCHEMAS, TABLE_NAMES
@@ -106,17 +107,25 @@ class CareTables:
         before the de-duplication, so a prescription's line array can be
         reduced to the scalars a report needs before anything is shuffled.
         The filter is applied first as well, so that it reaches the Parquet
-        scan. The de-duplication shuffles on the key alone, which spreads
-        evenly however skewed the other columns are.
+        scan. The de-duplication shuffles on the key (with the few projected
+        columns), which spreads evenly however skewed the other columns are;
+        rows carrying arrays are reduced by key alone.
         """
         keys = list(FACT_KEYS[name])
         df = self[name]
         if where is not None:
             df = df.where(where)
         cols = keys + [c for c in columns if not (isinstance(c, str) and c in keys)]
+        projected = df.select(*cols)
         if self.clean:
-            return df.select(*cols)
-        return df.select(*cols).dropDuplicates(keys)
+            return projected
+        if any(isinstance(f.dataType, (T.ArrayType, T.MapType)) for f in projected.schema.fields):
+            return projected.dropDuplicates(keys)
+        # Rows sharing a key are copies, so distinct rows of the projection
+        # are one row per key. As a plain aggregate on every column, it lets
+        # later filters and join-inferred NOT NULL conditions move below it
+        # into the Parquet scan.
+        return projected.distinct()
 
     def treatments(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
         return self.facts("treatment", *columns, where=where)
