@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,27 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, values: Sequen
         *[F.col(c) for c in df.columns],
         *[F.when(first_in_bucket, F.col(f"_carry.{c}")).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
           for c in carried])
+
+
+def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column,
+               out: str = "max_before") -> DataFrame:
+    """Add ``out``: the highest ``value`` among the rows before each row in
+    ``order`` within ``keys`` (NULL for the first row).
+
+    ``bucket`` must grow with ``order`` and hold a bounded number of rows
+    (for example a file and a range of row positions). The running maximum
+    is computed per (key, bucket) and completed with the maximum of the
+    key's earlier buckets, taken from one aggregated row per bucket, so no
+    window partition holds more than one bucket of a hot key.
+    """
+    keys = list(keys)
+    bucketed = df.withColumn("_bucket", bucket)
+    within = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = bucketed.withColumn("_local", F.max(value).over(within))
+    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, "_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
+    joined = local.join(carry, [*keys, "_bucket"], "left")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         F.greatest(F.col("_local"), F.col("_carry")).alias(out))

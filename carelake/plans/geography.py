@@ -48,8 +48,11 @@ def state_person_patient_ratio(t: CareTables) -> DataFrame:
     patient = t.patient.select(F.col("patientID").alias("personID"), F.col("patientID"))
     rows = (t.address.select("addressID", "state").join(person, "addressID", "left")
             .join(patient, "personID", "left"))
-    return (rows.groupBy("state").agg(F.count_distinct("personID").alias("persons"),
-                                      F.count_distinct("patientID").alias("patients"))
+    # person and patient hold one row per ID, so each ID appears at most once
+    # here and plain counts are distinct counts, without the row expansion
+    # that two distinct aggregates would need.
+    return (rows.groupBy("state").agg(F.count("personID").alias("persons"),
+                                      F.count("patientID").alias("patients"))
             .withColumn("ratio", C.ratio("persons", "patients")))
 
 
@@ -213,7 +216,8 @@ def underserved_cities(t: CareTables, min_prescriptions: int = 100, k: int = 3)
     rows = (t.address.select("addressID", "city")
             .join(t.pharmacy.select("pharmacyID", "addressID"), "addressID", "left")
             .join(per_pharmacy, "pharmacyID", "left"))
-    cities = (rows.groupBy("city").agg(F.count_distinct("pharmacyID").alias("pharmacies"),
+    # One row per pharmacy (its ID is its key), so a count is a distinct count.
+    cities = (rows.groupBy("city").agg(F.count("pharmacyID").alias("pharmacies"),
                                        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("prescriptions"))
               .where(F.col("prescriptions") > min_prescriptions)
               .withColumn("ratio", C.ratio("pharmacies", "prescriptions")))

@@ -274,8 +274,8 @@ def average_claim_balance(t: CareTables, year: int = 2022, patterns: DataFrame |
     pooled over every insurer whose name contains it (any case), as an
     integer; NULL when nothing matches.
 
-    Balances are summed per insurer first; patterns and insurers are both
-    bounded by the insurer table, so matching them is a small join.
+    Balances are summed per insurer first, so the pattern match joins two
+    tables of at most one row per insurer.
     """
     if patterns is None:
         patterns = insurer_name_patterns(t.insurancecompany)
@@ -283,7 +283,9 @@ def average_claim_balance(t: CareTables, year: int = 2022, patterns: DataFrame |
                .groupBy("uin").agg(F.sum("balance").alias("s"), F.count("balance").alias("c")))
     per_company = (per_uin.join(plans_with_company(t), "uin")
                    .groupBy("companyID", "companyName").agg(F.sum("s").alias("s"), F.sum("c").alias("c")))
-    matched = patterns.join(F.broadcast(per_company),
+    # A containment match is not an equi-join; both sides hold at most one row
+    # per insurer, and Spark's size check picks the side to broadcast.
+    matched = patterns.join(per_company,
                             F.lower(per_company["companyName"]).contains(F.lower(patterns["pattern"])), "left")
     return matched.groupBy("pattern").agg(
         F.round(F.try_divide(F.sum("s"), F.sum("c"))).cast("long").alias("balance"))

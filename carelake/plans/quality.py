@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.ordering import max_before
 from carelake.sources.schemas import FACT_KEYS, PRIMARY_KEYS
 from carelake.sources.tables import FILE_ORDER, CareTables
 
@@ -130,18 +131,19 @@ def duplicate_deliveries(t: CareTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def late_stock_rows(t: CareTables) -> DataFrame:
+def late_stock_rows(t: CareTables, bucket_rows: int = 1 << 20) -> DataFrame:
     """Stock feed rows delivered after a row with a higher ``seq`` for the
     same pharmacy and medicine.
 
     Delivery order is the row's position in the feed files. The highest seq
-    delivered earlier is a running maximum in a window per pair ordered by
-    delivery; a window partition holds one pair's rows.
+    delivered earlier is a running maximum per pair, computed over bounded
+    buckets of delivery positions so a pair with a large share of the feed
+    is spread over many tasks.
     """
     feed = t.in_file_order("stock_update")
-    earlier = (Window.partitionBy("pharmacyID", "medicineID").orderBy(FILE_ORDER)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    marked = feed.withColumn("max_seq_before", F.max("seq").over(earlier))
+    bucket = F.struct(F.col(f"{FILE_ORDER}.file").alias("file"),
+                      F.floor(F.col(f"{FILE_ORDER}.row") / F.lit(bucket_rows)).alias("block"))
+    marked = max_before(feed, ["pharmacyID", "medicineID"], [FILE_ORDER], "seq", bucket, "max_seq_before")
     return (marked.where(F.col("max_seq_before") > F.col("seq"))
             .select("pharmacyID", "medicineID", "seq", "quantity", "discount", "updated_at",
                     F.col(f"{FILE_ORDER}.row").alias("delivery_row"), "max_seq_before"))

@@ -155,3 +155,17 @@ def test_constraint_violations_count_every_repeated_row(spark):
     t = tables(spark, insuranceplan=[("U1", "a", 1), ("U1", "b", 2), ("U2", "c" * 101, 3)])
     out = dict(((r[1]), r[2]) for r in quality.constraint_violations(t, ["insuranceplan"]).collect())
     assert out == {"pk_null": 0, "pk_duplicate": 2, "length:uin": 0, "length:planName": 1}
+
+
+def test_late_stock_rows_match_a_brute_force_scan(spark):
+    # Delivery order is the row order given here; a tiny bucket forces the
+    # running maximum to cross buckets.
+    rows = [(1, 5, 1, 0, s, None) for s in [1, 4, 2, 3, 9, 5, 10, 6]] + [(2, 6, 1, 0, s, None) for s in [3, 1, 2]]
+    t = tables(spark, stock_update=rows)
+    got = sorted((r["pharmacyID"], r["seq"]) for r in quality.late_stock_rows(t, bucket_rows=2).collect())
+    expected = []
+    for i, r in enumerate(rows):
+        earlier = [x[4] for x in rows[:i] if x[:2] == r[:2]]
+        if earlier and max(earlier) > r[4]:
+            expected.append((r[0], r[4]))
+    assert got == sorted(expected)
