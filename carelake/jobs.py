@@ -8,6 +8,7 @@ default parameters, and returns the result DataFrame without acting on it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -268,24 +269,29 @@ def nightly_reports() -> dict[str, Callable[..., DataFrame]]:
             if callable(job) and getattr(job, "report", None) is not None and getattr(job, "kind", "") == "report"}
 
 
-def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, folder: str, parallel_writes: int = 4) -> DataFrame:
     """The scheduled workload: curate the fact tables, validate the raw
-    tables, merge the stock snapshot, append the stock change log, and run
-    every report over the curated tables, writing each result. Returns one
-    row per step with the rows it wrote."""
+    tables, append the stock change log, and run every report over the
+    curated tables, writing each result. Returns one row per written table
+    with its row count.
+
+    The report writes are independent Spark jobs; up to ``parallel_writes``
+    of them are submitted at once from driver threads so small reports do
+    not leave the cluster idle.
+    """
     raw = CareTables.from_folder(spark, folder)
     root = new_work_folder(spark, "nightly_refresh")
     written = list(refresh.write_curated(raw, root))
-    checks = {"constraint_violations": quality.constraint_violations(raw),
-              "foreign_key_orphans": quality.foreign_key_orphans(raw),
-              "duplicate_deliveries": quality.duplicate_deliveries(raw)}
-    for name, df in checks.items():
-        store.write_table(df, root, name)
-        written.append(name)
+    outputs = {"constraint_violations": quality.constraint_violations(raw),
+               "foreign_key_orphans": quality.foreign_key_orphans(raw),
+               "duplicate_deliveries": quality.duplicate_deliveries(raw)}
+    curated = refresh.read_curated(spark, root)
+    outputs.update({f"report_{name}": report(curated) for name, report in nightly_reports().items()})
     store.write_table(changes.inventory_change_log(raw.stock_update), root, "keeplog", store.APPEND)
     written.append("keeplog")
-    curated = refresh.read_curated(spark, root)
-    for name, report in nightly_reports().items():
-        store.write_table(report(curated), root, f"report_{name}")
-        written.append(f"report_{name}")
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        futures = {name: pool.submit(store.write_table, df, root, name) for name, df in outputs.items()}
+        for name, future in futures.items():
+            future.result()
+            written.append(name)
     return refresh.table_sizes(spark, root, written)
