@@ -167,7 +167,7 @@ def write_tables(spark: SparkSession, folder: str) -> DataFrame:
     disease = CareTables.from_folder(spark, folder).disease
     root = new_work_folder(spark, "write_tables")
     store.write_table(disease, root, "disease", store.REPLACE)
-    store.write_table(disease.limit(0), root, "disease", store.CREATE_IF_ABSENT)
+    store.write_table(disease, root, "disease", store.CREATE_IF_ABSENT)
     return store.read_stored(spark, root, "disease")
 
 

@@ -50,6 +50,21 @@ def insert_ignore(incoming: DataFrame, key: Sequence[str], order: str,
     return table, ignored
 
 
+def insert_rows(incoming: DataFrame, key: Sequence[str], order: str, existing: DataFrame | None = None,
+                ignore: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Append rows under a unique key. With ``ignore`` the first row per key
+    wins (see ``insert_ignore``); without it a key already stored or repeated
+    in the batch is an error, raised before anything is returned."""
+    if not ignore:
+        key = list(key)
+        clashes = incoming.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+        if existing is not None:
+            clashes = clashes.unionByName(incoming.select(*key).join(existing.select(*key), key, "left_semi"))
+        if clashes.limit(1).count() > 0:
+            raise ValueError(f"duplicate values of key {key}")
+    return insert_ignore(incoming, key, order, existing)
+
+
 def insert_ignore_plans(t: CareTables, existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Load insurance plans so the first row per uin in file order wins."""
     return insert_ignore(t.in_file_order("insuranceplan"), ["uin"], FILE_ORDER, existing)
@@ -78,18 +93,31 @@ def merge_stock(updates: DataFrame, current: DataFrame | None = None) -> DataFra
     return latest_by_seq(rows, STOCK_KEY, ["quantity", "discount"], "seq")
 
 
+def update_rows(table: DataFrame, where: Column, assignments: dict[str, Column],
+                key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """A conditional UPDATE as a new snapshot.
+
+    Returns the table with ``assignments`` applied to the rows matching
+    ``where``, and one change image per matching row: the key, then
+    ``old_<column>`` and ``new_<column>`` for every assigned column.
+    """
+    marked = table.withColumn("_hit", F.coalesce(where, F.lit(False)))
+    new_cols = {c: F.when(F.col("_hit"), v.cast(table.schema[c].dataType)).otherwise(F.col(c))
+                for c, v in assignments.items()}
+    new_table = marked.select(*[new_cols.get(c, F.col(c)).alias(c) for c in table.columns])
+    images = marked.where("_hit").select(
+        *key, *[x for c, v in assignments.items()
+                for x in (F.col(c).alias(f"old_{c}"), v.cast(table.schema[c].dataType).alias(f"new_{c}"))])
+    return new_table, images
+
+
 def update_stock(stock: DataFrame, where: Column, quantity: int) -> tuple[DataFrame, DataFrame]:
     """Set the quantity of the stock rows matching ``where``.
 
     Returns the new snapshot and the change images (pharmacyID, medicineID,
     old_quantity, new_quantity), one per matching row.
     """
-    marked = stock.withColumn("_hit", F.coalesce(where, F.lit(False)))
-    new_stock = marked.select(*STOCK_KEY, F.when(F.col("_hit"), F.lit(quantity)).otherwise(
-        F.col("quantity")).cast("int").alias("quantity"), "discount", "seq")
-    changes = marked.where("_hit").select(*STOCK_KEY, F.col("quantity").alias("old_quantity"),
-                                          F.lit(quantity).cast("int").alias("new_quantity"))
-    return new_stock, changes
+    return update_rows(stock, where, {"quantity": F.lit(quantity)}, STOCK_KEY)
 
 
 STOCK_SNAPSHOT_MERGE_SQL = """

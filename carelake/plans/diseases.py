@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
+from carelake.operators.lookup import answer
 from carelake.operators.ranking import dense_rank_within, extreme_pairs, rows_at_max
 from carelake.operators.rollup import TOTAL
 from carelake.plans.paths import resident_treatment_counts, treatment_counts
@@ -64,8 +65,10 @@ SELECT diseaseID, female, male, male / nullif(female, 0) AS ratio FROM g
 """
 
 
-def _gender_report(t: CareTables, tie: str) -> DataFrame:
+def _gender_report(t: CareTables, tie: str, disease_id: int | None = None) -> DataFrame:
     per_disease = _gender_counts_by_disease(t).where(F.col("diseaseID").isNotNull())
+    if disease_id is not None:
+        per_disease = per_disease.where(F.col("diseaseID") == F.lit(disease_id))
     named = per_disease.join(t.disease.select("diseaseID", "diseaseName"), "diseaseID")
     by_name = named.groupBy("diseaseName").agg(
         F.sum("male").cast("long").alias("male"), F.sum("female").cast("long").alias("female"))
@@ -74,9 +77,11 @@ def _gender_report(t: CareTables, tie: str) -> DataFrame:
     return by_name.select("diseaseName", "male", "female", more.alias("more_treated"))
 
 
-def disease_gender_report(t: CareTables) -> DataFrame:
-    """Per treated disease, which gender is treated more; a tie reports male."""
-    return _gender_report(t, "male")
+def disease_gender_report(t: CareTables, disease_id: int | None = None) -> DataFrame:
+    """Per treated disease, which gender is treated more; a tie reports male.
+    ``disease_id`` narrows the answer to one disease (no row when it has no
+    treatments)."""
+    return _gender_report(t, "male", disease_id)
 
 
 _GENDER_REPORT_SQL = """
@@ -92,9 +97,9 @@ SELECT diseaseName, male, female,
 DISEASE_GENDER_REPORT_SQL = _GENDER_REPORT_SQL.format(tie="male")
 
 
-def disease_gender_report_spec(t: CareTables) -> DataFrame:
+def disease_gender_report_spec(t: CareTables, disease_id: int | None = None) -> DataFrame:
     """Per treated disease, which gender is treated more; a tie reports same."""
-    return _gender_report(t, "same")
+    return _gender_report(t, "same", disease_id)
 
 
 DISEASE_GENDER_REPORT_SPEC_SQL = _GENDER_REPORT_SQL.format(tie="same")
@@ -357,17 +362,21 @@ def _named_year_counts(t: CareTables) -> DataFrame:
 
 def most_treated_disease(t: CareTables, state: str | None = None, year: int | None = None) -> DataFrame:
     """For every state and year, the disease with the most treatments of
-    residents; the first name in code-point order on ties. ``state`` and
-    ``year`` narrow the answer to one lookup."""
+    residents; the first name in code-point order on ties. Given both
+    ``state`` and ``year``, the one answer (NULL name when there is no
+    data)."""
     counts = (_named_year_counts(t).groupBy("state", "year", "diseaseName")
               .agg(F.sum("n").alias("count")))
     best = counts.groupBy("state", "year").agg(
         F.min_by("diseaseName", F.struct(-F.col("count"), F.col("diseaseName"))).alias("diseaseName"))
+    best = best.select("state", F.col("year").cast("int"), "diseaseName")
+    if state is not None and year is not None:
+        return answer(t.spark, best, {"state": state, "year": year})
     if state is not None:
         best = best.where(F.col("state") == F.lit(state))
     if year is not None:
         best = best.where(F.col("year") == F.lit(year))
-    return best.select("state", F.col("year").cast("int"), "diseaseName")
+    return best
 
 
 MOST_TREATED_DISEASE_SQL = f"""
@@ -387,16 +396,20 @@ def _treated(t: CareTables, distinct_people: bool, disease_name: str | None,
     if year is not None:
         rows = rows.where(F.col("year") == F.lit(year))
     measure = F.count_distinct("patientID") if distinct_people else F.sum("n")
-    return rows.groupBy("diseaseName", "city", F.col("year").cast("int").alias("year")).agg(
+    counts = rows.groupBy("diseaseName", "city", F.col("year").cast("int").alias("year")).agg(
         measure.cast("long").alias("treated"))
+    if disease_name is not None and city is not None and year is not None:
+        request = {"diseaseName": disease_name.lower(), "city": city, "year": year}
+        return answer(t.spark, counts, request, {"treated": 0})
+    return counts
 
 
 def treated_count(t: CareTables, disease_name: str | None = None, city: str | None = None,
                   year: int | None = None) -> DataFrame:
     """Treatments per (disease name without case, city, year).
 
-    The arguments narrow the answer to one lookup; a disease name matches in
-    any case, and a combination without a row means zero.
+    The arguments narrow the answer; a disease name matches in any case.
+    Given all three, the one answer, 0 when nothing matches.
     """
     return _treated(t, False, disease_name, city, year)
 

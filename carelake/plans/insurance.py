@@ -269,7 +269,7 @@ def insurer_name_patterns(insurancecompany: DataFrame) -> DataFrame:
     return insurancecompany.select(word.alias("pattern")).where(F.col("pattern") != "").distinct()
 
 
-def average_claim_balance(t: CareTables, year: int = 2022, patterns: DataFrame | None = None) -> DataFrame:
+def average_claim_balance(t: CareTables, year: int = 2022, patterns: DataFrame | str | None = None) -> DataFrame:
     """For each insurer-name pattern, the mean balance of the year's claims,
     pooled over every insurer whose name contains it (any case), as an
     integer; NULL when nothing matches.
@@ -279,6 +279,8 @@ def average_claim_balance(t: CareTables, year: int = 2022, patterns: DataFrame |
     """
     if patterns is None:
         patterns = insurer_name_patterns(t.insurancecompany)
+    elif isinstance(patterns, str):
+        patterns = t.spark.createDataFrame([(patterns,)], "pattern string")
     per_uin = (claimed_treatments(t, ("date",), where=C.in_year("date", year))
                .groupBy("uin").agg(F.sum("balance").alias("s"), F.count("balance").alias("c")))
     per_company = (per_uin.join(plans_with_company(t), "uin")

@@ -85,9 +85,12 @@ def _count_keys(df: DataFrame, column: str | Column) -> DataFrame:
             .groupBy("k").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def foreign_key_orphans(t: CareTables) -> DataFrame:
+def foreign_key_orphans(t: CareTables, keeplog: DataFrame | None = None) -> DataFrame:
     """Per foreign key and orphan value, the number of child rows carrying it.
 
+    With ``keeplog`` (a stored stock change log) its medicineIDs are checked
+    against medicine as well.
+
     Child rows are counted per key value before the anti join, so the join
     sees one row per distinct value however many rows repeat it.
     """
@@ -101,6 +104,9 @@ def foreign_key_orphans(t: CareTables) -> DataFrame:
         _orphans(_count_keys(line_medicines, "medicineID"), parent(t.medicine, "medicineID"), "contain_medicine"),
         _orphans(_count_keys(t.claim, "uin"), parent(t.insuranceplan, "uin"), "claim_plan"),
     ]
+    if keeplog is not None:
+        checks.append(_orphans(_count_keys(keeplog, "medicineID"), parent(t.medicine, "medicineID"),
+                               "keeplog_medicine"))
     return reduce(DataFrame.unionByName, checks)
 
 

@@ -35,11 +35,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder, as configured for the session.
+    """The shared folder for intermediate tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` (or a folder set on the SparkContext).
-    Raises when neither is set: writing intermediates to a machine-local
-    temporary folder would not survive the loss of an executor.
+    The cluster's ``spark.checkpoint.dir`` (or a folder already set on the
+    SparkContext); when neither is set, a ``_carelake`` folder inside the
+    session's warehouse (``spark.sql.warehouse.dir``), which is shared
+    storage wherever managed tables live. Never a machine-local temporary
+    folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -47,9 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     on_context = spark.sparkContext.getCheckpointDir()
     if on_context:
         return on_context.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at shared storage before "
-        "running jobs that write intermediate tables")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_carelake"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -169,3 +169,23 @@ def test_late_stock_rows_match_a_brute_force_scan(spark):
         if earlier and max(earlier) > r[4]:
             expected.append((r[0], r[4]))
     assert got == sorted(expected)
+
+
+def test_strict_insert_rejects_repeated_keys(spark):
+    rows = spark.createDataFrame([("U1", "a", 1, 0), ("U1", "b", 2, 1)],
+                                 "uin string, planName string, companyID long, pos long")
+    try:
+        changes.insert_rows(rows, ["uin"], "pos", ignore=False)
+        raised = False
+    except ValueError:
+        raised = True
+    assert raised
+    table, _ = changes.insert_rows(rows.where("pos = 0"), ["uin"], "pos", ignore=False)
+    assert as_set(table) == [("U1", "a", 1)]
+
+
+def test_update_rows_returns_images(spark):
+    df = spark.createDataFrame([(1, "a", 5), (2, "b", 6)], "id long, name string, n int")
+    new, images = changes.update_rows(df, F.col("id") == 2, {"n": F.col("n") + 10, "name": F.lit("z")}, ["id"])
+    assert as_set(new) == [(1, "a", 5), (2, "z", 16)]
+    assert as_set(images) == [(2, 6, 16, "b", "z")]

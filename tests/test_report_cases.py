@@ -166,3 +166,15 @@ def test_treated_count_matches_names_without_case(spark):
                treatment=[(10, D(2021, 1, 1), 1, 1, None), (11, D(2021, 6, 1), 1, 1, None)])
     assert as_set(diseases.treated_count(t, disease_name="cancer")) == [("cancer", "C", 2021, 2)]
     assert as_set(diseases.treated_count_spec(t, disease_name="CANCER")) == [("cancer", "C", 2021, 1)]
+
+
+def test_single_lookups_answer_even_without_data(spark):
+    t = tables(spark, address=[(1, None, "C", "AL", None)], person=[(1, "a", None, "male", 1)],
+               disease=[(1, "Cancer", "x")], pharmacy=[(1, "P", 1, 1)],
+               treatment=[(10, D(2021, 1, 1), 1, 1, None)])
+    assert as_set(diseases.treated_count(t, "CANCER", "C", 2021)) == [("cancer", "C", 2021, 1)]
+    assert as_set(diseases.treated_count(t, "cancer", "C", 2019)) == [("cancer", "C", 2019, 0)]
+    assert as_set(diseases.most_treated_disease(t, "AL", 2021)) == [("AL", 2021, "Cancer")]
+    assert as_set(diseases.most_treated_disease(t, "AZ", 2021)) == [("AZ", 2021, None)]
+    assert as_set(pharmacies.pharmacy_cost_estimate(t, pharmacy_id=1)) == [(1, None)]
+    assert as_set(insurance.average_claim_balance(t, patterns="acme")) == [("acme", None)]
