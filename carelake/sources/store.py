@@ -109,5 +109,7 @@ def read_stored(spark: SparkSession, root: str, name: str, schema=None) -> DataF
     if version is None:
         raise FileNotFoundError(f"no committed version of {name} under {root}")
     paths = [_data_path(root, name, v) for v in _version_chain(spark, root, name, version)]
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
+    reader = spark.read.option("basePath", f"{root.rstrip('/')}/{name}")
+    if schema is None:
+        return reader.parquet(*paths).drop("version")
+    return reader.parquet(*paths).select(*schema.fieldNames())
