@@ -41,18 +41,26 @@ WHERE date BETWEEN DATE '2021-04-01' AND DATE '2022-03-31' GROUP BY state
 """
 
 
+def _people_per_address(t: CareTables) -> DataFrame:
+    """Per address: its persons and how many of them are patients.
+
+    Counted on the person side before meeting the address table, so an
+    address housing a large share of the people is one row at the join.
+    person and patient hold one row per ID, so these counts are distinct.
+    """
+    patient = t.patient.select(F.col("patientID").alias("personID"), F.lit(1).alias("_is_patient"))
+    return (t.person.select("personID", "addressID").where(F.col("addressID").isNotNull())
+            .join(patient, "personID", "left")
+            .groupBy("addressID").agg(F.count(F.lit(1)).alias("people"),
+                                      F.count("_is_patient").alias("patients")))
+
+
 def state_person_patient_ratio(t: CareTables) -> DataFrame:
     """Per state, persons, patients and persons per patient; states without
     people are kept."""
-    person = t.person.select("personID", "addressID")
-    patient = t.patient.select(F.col("patientID").alias("personID"), F.col("patientID"))
-    rows = (t.address.select("addressID", "state").join(person, "addressID", "left")
-            .join(patient, "personID", "left"))
-    # person and patient hold one row per ID, so each ID appears at most once
-    # here and plain counts are distinct counts, without the row expansion
-    # that two distinct aggregates would need.
-    return (rows.groupBy("state").agg(F.count("personID").alias("persons"),
-                                      F.count("patientID").alias("patients"))
+    rows = t.address.select("addressID", "state").join(_people_per_address(t), "addressID", "left")
+    return (rows.groupBy("state").agg(F.coalesce(F.sum("people"), F.lit(0)).cast("long").alias("persons"),
+                                      F.coalesce(F.sum("patients"), F.lit(0)).cast("long").alias("patients"))
             .withColumn("ratio", C.ratio("persons", "patients")))
 
 
@@ -66,23 +74,28 @@ LEFT JOIN patient pa ON pe.personID = pa.patientID GROUP BY a.state
 
 def state_unclaimed_share(t: CareTables) -> DataFrame:
     """Per state, treatments, unclaimed rows and their percentage, counted
-    through left joins from address as the original report does: an address
+    as the original chain of left joins from address counts them: an address
     without people, a person without a patient row and a patient without
     treatments each add one unclaimed row, so the share can exceed 100.
 
-    The claim table is joined on its key after de-duplication, which can
-    neither add nor remove rows, so it is left out of the plan.
+    The same numbers are built bottom-up: treatments per patient, then per
+    person, then per address, and only then joined to address, so no single
+    person or address becomes a hot join key. The claim table, joined on its
+    key after de-duplication, can neither add nor remove rows and is left out.
     """
     per_patient = _claim_flags(t)
-    person = t.person.select("personID", "addressID")
     patient = t.patient.select(F.col("patientID").alias("personID"), F.lit(1).alias("_is_patient"))
-    rows = (t.address.select("addressID", "state").join(person, "addressID", "left")
-            .join(patient, "personID", "left")
-            .join(per_patient.withColumnRenamed("patientID", "personID"), "personID", "left"))
+    per_person = (t.person.select("personID", "addressID").where(F.col("addressID").isNotNull())
+                  .join(patient, "personID", "left")
+                  .join(per_patient.withColumnRenamed("patientID", "personID"), "personID", "left"))
     treated = F.col("_is_patient").isNotNull() & F.col("n").isNotNull()
+    per_address = per_person.groupBy("addressID").agg(
+        F.sum(F.when(treated, F.col("n")).otherwise(0)).alias("treatments"),
+        F.sum(F.when(treated, F.col("u")).otherwise(1)).alias("unclaimed"))
+    rows = t.address.select("addressID", "state").join(per_address, "addressID", "left")
     return (rows.groupBy("state").agg(
-        F.sum(F.when(treated, F.col("n")).otherwise(0)).cast("long").alias("treatments"),
-        F.sum(F.when(treated, F.col("u")).otherwise(1)).cast("long").alias("unclaimed"))
+        F.coalesce(F.sum("treatments"), F.lit(0)).cast("long").alias("treatments"),
+        F.sum(F.coalesce(F.col("unclaimed"), F.lit(1))).cast("long").alias("unclaimed"))
         .withColumn("pct", C.percent("unclaimed", "treatments")))
 
 
@@ -114,11 +127,10 @@ FROM ({_RESIDENCE_SQL}) r GROUP BY state
 
 
 def _city_people(t: CareTables) -> DataFrame:
-    patient = t.patient.select(F.col("patientID").alias("personID"), F.col("patientID"))
-    rows = (t.person.select("personID", "addressID").join(patient, "personID", "left")
-            .join(t.address.select("addressID", "city"), "addressID"))
-    return rows.groupBy("city").agg(F.count("personID").alias("people"),
-                                    F.count("patientID").alias("patients"))
+    per_address = _people_per_address(t)
+    return (per_address.join(t.address.select("addressID", "city"), "addressID")
+            .groupBy("city").agg(F.sum("people").cast("long").alias("people"),
+                                 F.sum("patients").cast("long").alias("patients")))
 
 
 def city_patient_share(t: CareTables, minimum: int = 10) -> DataFrame:
