@@ -47,17 +47,22 @@ def extreme_pairs(df: DataFrame, group: Sequence[str] | str, item: str, value: s
     """Per group, every pair of an item at the group's highest value and an
     item at its lowest value.
 
-    The two tie sets are found with group windows over aggregated rows and
-    joined on the group key, so the output is the product of the two tie
-    sets of each group and nothing larger is ever formed.
+    One window pass marks both extremes on the aggregated rows; the two tie
+    sets are then joined on the group key, so the output is the product of
+    the two tie sets of each group and nothing larger is ever formed.
     """
     keys = [group] if isinstance(group, str) else list(group)
-    tops = rows_at_max(df, keys, value).select(
+    w = Window.partitionBy(*_cols(keys))
+    marked = (df.select(*keys, item, value)
+              .withColumn("_top", F.max(value).over(w)).withColumn("_low", F.min(value).over(w))
+              .where((F.col(value) == F.col("_top")) | (F.col(value) == F.col("_low"))))
+    tops = marked.where(F.col(value) == F.col("_top")).select(
         *keys, F.col(item).alias(f"{high}_{item}"), F.col(value).alias(f"{high}_{value}"))
-    lows = rows_at_min(df, keys, value).select(
-        *keys, F.col(item).alias(f"{low}_{item}"), F.col(value).alias(f"{low}_{value}"))
-    pairs = tops.join(lows, [tops[k].eqNullSafe(lows[k]) for k in keys]).select(
-        *[tops[k] for k in keys], f"{high}_{item}", f"{high}_{value}", f"{low}_{item}", f"{low}_{value}")
+    lows = marked.where(F.col(value) == F.col("_low")).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.col(item).alias(f"{low}_{item}"), F.col(value).alias(f"{low}_{value}"))
+    pairs = tops.join(lows, [tops[k].eqNullSafe(lows[f"_k{i}"]) for i, k in enumerate(keys)]).select(
+        *keys, f"{high}_{item}", f"{high}_{value}", f"{low}_{item}", f"{low}_{value}")
     if not with_values:
         pairs = pairs.drop(f"{high}_{value}", f"{low}_{value}")
     return pairs
