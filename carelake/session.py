@@ -23,10 +23,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "carelake", extra: dict | None = None) -> SparkSession:
-    """Create or fetch a session configured as the library expects."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create or fetch a session configured as the library expects.
+
+    ``master=None`` leaves the master to spark-submit. On a cluster, set
+    ``shuffle_partitions`` to a few times the total cores (or higher for
+    terabytes of shuffle) and let adaptive execution coalesce small ones.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF,
                        "spark.sql.shuffle.partitions": str(shuffle_partitions),
                        **(extra or {})}.items():

@@ -113,3 +113,16 @@ def read_stored(spark: SparkSession, root: str, name: str, schema=None) -> DataF
     if schema is None:
         return reader.parquet(*paths).drop("version")
     return reader.parquet(*paths).select(*schema.fieldNames())
+
+
+def compact(spark: SparkSession, root: str, name: str, transform=None,
+            partition_by: list[str] | None = None) -> str | None:
+    """Rewrite an appended table as one replacing version, optionally through
+    ``transform`` (for example keeping the newest row per id). Readers then
+    open one version instead of one per append; nothing is deleted."""
+    if not table_exists(spark, root, name):
+        return None
+    current = read_stored(spark, root, name)
+    if transform is not None:
+        current = transform(current)
+    return write_table(current, root, name, REPLACE, partition_by=partition_by)

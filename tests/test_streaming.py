@@ -17,17 +17,17 @@ def _drain(query):
     assert query.exception() is None
 
 
-def _run_in_two_parts(spark, chunks, schema, start, read):
+def _run_in_two_parts(spark, chunks, schema, start, read, compact_every=50):
     work = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
     source, root, checkpoint = f"{work}/source", f"{work}/log", f"{work}/checkpoint"
     half = len(chunks) // 2
     for rows in chunks[:half]:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    _drain(start(reader.parquet(source), root, checkpoint))
+    _drain(start(reader.parquet(source), root, checkpoint, compact_every=compact_every))
     for rows in chunks[half:]:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
-    _drain(start(reader.parquet(source), root, checkpoint))
+    _drain(start(reader.parquet(source), root, checkpoint, compact_every=compact_every))
     _drain(start(spark.readStream.schema(schema).parquet(source), root, checkpoint))
     return read(spark, root)
 
@@ -60,3 +60,12 @@ def test_place_stream_equals_batch_and_logs_each_place_once(spark):
     assert result["equal"], result
     ids = sorted(r["placeID"] for r in streamed.collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_stock_stream_compaction_keeps_the_log(spark):
+    chunks = [[(1, 5, q, 0, s, None)] for s, q in [(1, 10), (3, 30), (2, 20), (5, 50), (4, 40), (6, 60)]]
+    streamed = _run_in_two_parts(spark, chunks, STOCK_UPDATE, stock.start_stock_log_stream, stock.read_change_log,
+                                 compact_every=2)
+    feed = spark.createDataFrame([r for c in chunks for r in c], STOCK_UPDATE)
+    result = compare_logs("stock", changes.inventory_change_log(feed), streamed, ["medicineID", "quantity"]).first()
+    assert result["equal"], result
