@@ -245,7 +245,7 @@ def stock_changes(feed: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
 def inventory_change_log(feed: DataFrame, start: int | DataFrame = 0) -> DataFrame:
     """The stock change log: id, medicineID, quantity (new minus old), ids
     consecutive in ``seq`` order after ``start``. The pharmacy is not
-    recorded, as in the original log table."""
+    recorded."""
     changes = stock_changes(feed)
     return assign_sequence(changes, "seq", start).select("id", "medicineID", "quantity")
 

@@ -74,7 +74,7 @@ LEFT JOIN patient pa ON pe.personID = pa.patientID GROUP BY a.state
 
 def state_unclaimed_share(t: CareTables) -> DataFrame:
     """Per state, treatments, unclaimed rows and their percentage, counted
-    as the original chain of left joins from address counts them: an address
+    as a chain of left joins from address counts them: an address
     without people, a person without a patient row and a patient without
     treatments each add one unclaimed row, so the share can exceed 100.
 

@@ -69,7 +69,7 @@ GROUP BY 1, 2
 
 def company_plan_extremes(t: CareTables) -> DataFrame:
     """Per insurer, the alphabetically last and first of its claimed plan
-    names, compared without case (the original report's reading); among
+    names, compared without case (claim counts play no part); among
     names equal without case the smallest stored spelling is returned."""
     claimed = _claims_per_plan(t).select("uin")
     plans = t.plans().join(claimed, "uin", "left_semi")
@@ -114,7 +114,8 @@ SELECT ic.companyName, g.most_claimed, g.least_claimed FROM g JOIN insurancecomp
 def insurer_state_targeting(t: CareTables) -> DataFrame:
     """Per insurer and the state of its address: claimed treatments of
     patients living at the insurer's own address, times its number of plans,
-    as the original report's join chain counts them (both columns equal).
+    as the chain of joins insurer-address-plan-person-patient-treatment
+    counts them (both columns equal).
 
     Treatments are counted per address and plans per insurer before the two
     meet, so the multiplied join rows are never formed.

@@ -90,7 +90,8 @@ def patient_cohorts(t: CareTables) -> DataFrame:
     """Each patient with a gender and birth cohort.
 
     Men: born 2005 on YoungMale, 1985 on AdultMale, 1970 on MidAgeMale,
-    earlier ElderMale. Women keep the original report's reversed test: born
+    earlier ElderMale. Women get a reversed test on purpose, so the listing
+    keeps its established meaning: born
     before 2005 YoungFemale, later NULL.
     """
     y = F.year("dob")

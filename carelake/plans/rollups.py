@@ -64,7 +64,7 @@ def _patient_gender_counts(t: CareTables, where=None) -> DataFrame:
 def disease_gender_rollup(t: CareTables) -> DataFrame:
     """Treatments per disease and patient gender over all years, with a
     ``Total`` row per disease. The rollup's grand total and rows of unknown
-    diseases fall away at the join to disease, as in the original report."""
+    diseases fall away at the join to disease."""
     rolled = (_patient_gender_counts(t).rollup("diseaseID", "gender")
               .agg(F.sum("n").cast("long").alias("treatments"), F.grouping("gender").alias("_g")))
     named = rolled.join(t.disease.select("diseaseID", "diseaseName"), "diseaseID")

@@ -144,7 +144,7 @@ FACT_KEYS: dict[str, tuple[str, ...]] = {
     "stock_update": ("pharmacyID", "medicineID", "seq"),
 }
 
-# Primary keys of the reference tables.
+# Primary keys of the dimension and catalogue tables.
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "address": ("addressID",),
     "person": ("personID",),

@@ -106,7 +106,7 @@ def test_female_cohorts(spark):
     assert as_set(patients.patient_cohorts_spec(t), "patientID", "cohort") == [(1, "ElderFemale"), (2, "YoungFemale")]
 
 
-def test_unclaimed_share_counts_empty_addresses_only_in_the_original(spark):
+def test_unclaimed_share_counts_empty_addresses_only_in_the_join_chain_form(spark):
     t = tables(spark, address=[(1, None, "C", "AL", None), (2, None, "C", "AL", None)],
                person=[(1, "a", None, "male", 1)], patient=[(1, None, D(1990, 1, 1))],
                treatment=[(10, D(2021, 1, 1), 1, 3, None)])
@@ -145,7 +145,7 @@ def test_gender_report_tie(spark):
     assert as_set(diseases.disease_gender_report_spec(t))[0][3] == "same"
 
 
-def test_city_entity_counts_multiply_only_in_the_original(spark):
+def test_city_entity_counts_multiply_only_in_the_join_chain_form(spark):
     t = tables(spark, address=[(1, None, "C", "AL", None)],
                person=[(1, "a", None, "male", 1), (2, "b", None, "male", 1)], pharmacy=[(1, "P", 1, 1)])
     assert as_set(geography.city_entity_counts(t)) == [("C", 2, 0, 2)]
