@@ -147,7 +147,7 @@ def late_stock_rows(t: CareTables, bucket_rows: int = 1 << 20) -> DataFrame:
     is spread over many tasks.
     """
     feed = t.in_file_order("stock_update")
-    bucket = F.struct(F.col(f"{FILE_ORDER}.file").alias("file"),
+    bucket = F.struct(F.col(f"{FILE_ORDER}.written").alias("written"), F.col(f"{FILE_ORDER}.file").alias("file"),
                       F.floor(F.col(f"{FILE_ORDER}.row") / F.lit(bucket_rows)).alias("block"))
     marked = max_before(feed, ["pharmacyID", "medicineID"], [FILE_ORDER], "seq", bucket, "max_seq_before")
     return (marked.where(F.col("max_seq_before") > F.col("seq"))

@@ -33,12 +33,15 @@ def read_table(spark: SparkSession, folder: str, name: str,
     """Read one stored table with its declared schema.
 
     With ``with_file_order`` the rows carry ``_file_order``, a struct of the
-    source file path and the row's index inside that file, so "first row in
-    file order" can be decided without funnelling rows through one task.
+    source file's modification time, its path and the row's index inside the
+    file: the order in which rows were written, file by file, so "first row
+    in file order" or "delivered after" can be decided without funnelling
+    rows through one task.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
     if with_file_order:
         df = df.withColumn(FILE_ORDER, F.struct(
+            F.col("_metadata.file_modification_time").alias("written"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.row_index").alias("row")))
     return df
@@ -79,7 +82,7 @@ class CareTables:
         for name in ORDERED_TABLES:
             if FILE_ORDER not in full[name].columns:
                 full[name] = full[name].withColumn(
-                    FILE_ORDER, F.struct(F.lit("").alias("file"),
+                    FILE_ORDER, F.struct(F.lit(None).cast("timestamp").alias("written"), F.lit("").alias("file"),
                                          F.monotonically_increasing_id().alias("row")))
         return cls(spark, full)
 
