@@ -42,11 +42,10 @@ def assign_sequence(df: DataFrame, order: Sequence[str] | str, start: int | Data
     offsets = sizes.select("_part", "_first",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     if isinstance(start, DataFrame):
-        base = start.select(F.coalesce(F.col(start.columns[0]).cast("long"), F.lit(0)).alias("_start"))
+        base = F.coalesce(start.select(F.col(start.columns[0]).cast("long")).scalar(), F.lit(0).cast("long"))
     else:
-        base = spark.range(1).select(F.lit(int(start)).cast("long").alias("_start"))
-    offsets = offsets.crossJoin(base)
-    ident = F.col("_start") + F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1
+        base = F.lit(int(start)).cast("long")
+    ident = base + F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(id_col, ident.cast("long"))
-            .drop("_part", "_pos", "_first", "_offset", "_start"))
+            .drop("_part", "_pos", "_first", "_offset"))

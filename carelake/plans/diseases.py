@@ -194,15 +194,13 @@ def disease_claim_level(t: CareTables, disease_id: int | None = None) -> DataFra
              .join(t.claims().select("claimID"), "claimID")
              .join(t.disease.select("diseaseID"), "diseaseID"))
     claimed = treat.groupBy("diseaseID").agg(F.count(F.lit(1)).alias("claimed"))
-    mean = treat.agg(F.round(F.try_divide(F.count_distinct("claimID"), F.count_distinct("diseaseID")))
-                     .alias("mean"))
+    mean = treat.agg(F.round(F.try_divide(F.count_distinct("claimID"), F.count_distinct("diseaseID")))).scalar()
     diseases = t.disease.select("diseaseID")
     if disease_id is not None:
         diseases = t.spark.createDataFrame([(disease_id,)], "diseaseID long")
-    level = F.when(F.col("claimed") > F.col("mean"), "claimed higher than average").otherwise(
+    level = F.when(F.col("claimed") > mean, "claimed higher than average").otherwise(
         "claimed lower than average")
-    return (diseases.join(claimed, "diseaseID", "left").crossJoin(F.broadcast(mean))
-            .select("diseaseID", level.alias("level")))
+    return diseases.join(claimed, "diseaseID", "left").select("diseaseID", level.alias("level"))
 
 
 DISEASE_CLAIM_LEVEL_SQL = """

@@ -260,15 +260,16 @@ def _state_patients_insurers(t: CareTables) -> DataFrame:
 def state_recommendation(t: CareTables, state: str | None = None) -> DataFrame:
     """For every state, ``Recommended`` when its patients per insurer (rounded)
     is below the overall patients per insurer (rounded); else not."""
-    overall = (t.patient.agg(F.count(F.lit(1)).alias("all_patients"))
-               .crossJoin(t.insurancecompany.agg(F.count(F.lit(1)).alias("all_insurers")))
-               .select(F.round(F.try_divide(F.col("all_patients"), F.col("all_insurers"))).alias("overall")))
+    # Overall figures as scalar subqueries: each is computed once and used
+    # as a constant by every task.
+    overall = F.round(F.try_divide(t.patient.agg(F.count(F.lit(1))).scalar(),
+                                   t.insurancecompany.agg(F.count(F.lit(1))).scalar()))
     per_state = _state_patients_insurers(t)
     if state is not None:
         per_state = per_state.where(F.col("state") == F.lit(state))
     r = F.round(F.try_divide(F.col("patients"), F.col("insurers")))
-    rec = F.when(r < F.col("overall"), "Recommended").otherwise("Not Recommended")
-    return per_state.crossJoin(F.broadcast(overall)).select("state", rec.alias("recommendation"))
+    rec = F.when(r < overall, "Recommended").otherwise("Not Recommended")
+    return per_state.select("state", rec.alias("recommendation"))
 
 
 _STATE_COUNTS_SQL = """
@@ -291,11 +292,11 @@ def state_recommendation_spec(t: CareTables) -> DataFrame:
     """For every state: patients, insurers, insurers per patient, the mean of
     the state ratios, and ``Recommended`` when the state is below that mean."""
     per_state = _state_patients_insurers(t).withColumn("ratio", C.ratio("insurers", "patients"))
-    mean = per_state.agg(F.avg("ratio").alias("avg_ratio"))
-    rec = F.when(F.col("ratio") < F.col("avg_ratio"), "Recommended").otherwise("Not Recommended")
-    return per_state.crossJoin(F.broadcast(mean)).select(
-        "state", F.col("patients").cast("long"), F.col("insurers").cast("long"), "ratio", "avg_ratio",
-        rec.alias("recommendation"))
+    mean = per_state.agg(F.avg("ratio")).scalar()
+    rec = F.when(F.col("ratio") < mean, "Recommended").otherwise("Not Recommended")
+    return per_state.select(
+        "state", F.col("patients").cast("long"), F.col("insurers").cast("long"), "ratio",
+        mean.alias("avg_ratio"), rec.alias("recommendation"))
 
 
 STATE_RECOMMENDATION_SPEC_SQL = _STATE_COUNTS_SQL + """,

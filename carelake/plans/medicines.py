@@ -31,18 +31,17 @@ FROM medicine WHERE (productType BETWEEN 1 AND 3 AND taxCriteria = 'I') OR (prod
 
 
 def _versus_average(medicine: DataFrame) -> DataFrame:
-    mean = medicine.agg(F.round(F.avg("maxPrice"), 2).alias("_a"))
-    a, p = F.col("_a"), F.col("maxPrice")
+    a = medicine.agg(F.round(F.avg("maxPrice"), 2)).scalar()
+    p = F.col("maxPrice")
     category = F.when(p > a * 2, "Costly").when(p < a / 2, "Affordable")
-    return (medicine.crossJoin(F.broadcast(mean)).withColumn("category", category)
-            .where(F.col("category").isNotNull())
+    return (medicine.withColumn("category", category).where(F.col("category").isNotNull())
             .withColumn("avg_price", a.cast("double")))
 
 
 def medicine_price_vs_average(medicine: DataFrame) -> DataFrame:
     """Medicines priced above twice or below half the mean price (rounded to
-    cents), labelled costly or affordable; the mean is one aggregate row
-    broadcast to every task."""
+    cents), labelled costly or affordable; the mean is a scalar subquery,
+    computed once."""
     return _versus_average(medicine).select("medicineID", "maxPrice", "avg_price", "category")
 
 
