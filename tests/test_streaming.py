@@ -69,3 +69,18 @@ def test_stock_stream_compaction_keeps_the_log(spark):
     feed = spark.createDataFrame([r for c in chunks for r in c], STOCK_UPDATE)
     result = compare_logs("stock", changes.inventory_change_log(feed), streamed, ["medicineID", "quantity"]).first()
     assert result["equal"], result
+
+
+def test_stock_stream_continues_from_a_seed_snapshot(spark):
+    # The snapshot already holds seq 1 (700 units) and seq 2 (40 units) for
+    # two pairs; the stream brings later rows only.
+    seed = spark.createDataFrame([(1, 5, 700, 1), (2, 6, 40, 2)],
+                                 "pharmacyID long, medicineID long, quantity int, seq long")
+    work = tempfile.mkdtemp(prefix="run-seed-", dir="/tmp")
+    source = f"{work}/source"
+    spark.createDataFrame([(1, 5, 1000, 0, 3, None), (2, 6, 10, 0, 4, None), (3, 7, 5, 0, 5, None)],
+                          STOCK_UPDATE).coalesce(1).write.parquet(source)
+    stream = spark.readStream.schema(STOCK_UPDATE).parquet(source)
+    _drain(stock.start_stock_log_stream(stream, f"{work}/log", f"{work}/checkpoint", seed=seed))
+    assert sorted((r["medicineID"], r["quantity"]) for r in stock.read_change_log(spark, f"{work}/log").collect()) \
+        == [(5, 300), (6, -30)]
