@@ -7,8 +7,9 @@ one operator with production settings to its whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.llm import packing, token_files
+from carelake.llm import decontamination, packing, token_files
 from carelake.llm.tokens import tokenizer_file
 from carelake.session import new_work_folder
 
@@ -29,3 +30,10 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 1024 ids."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(None, VOCABULARY))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    found = decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", decontamination.hit_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
