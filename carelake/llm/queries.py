@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, line_quality, packing, token_files
+from carelake.llm import decontamination, line_quality, near_dedup, packing, token_files
 from carelake.llm.tokens import tokenizer_file
 from carelake.session import new_work_folder
 
@@ -43,3 +43,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures and whether it is kept."""
     return line_quality.judge(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "boilerplate_words")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of near duplicates; its smallest id is kept."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents")).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
