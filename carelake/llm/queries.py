@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, line_quality, near_dedup, packing, token_files
+from carelake.llm import decontamination, line_quality, near_dedup, packing, personal_data, token_files
 from carelake.llm.tokens import tokenizer_file
 from carelake.session import new_work_folder
 
@@ -49,3 +49,12 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component of near duplicates; its smallest id is kept."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents")).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+              for kind, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_list("base"), 256).alias("base_sha256"),
+                        personal_data.span_list(F.concat("base", "added")).alias("spans"))
