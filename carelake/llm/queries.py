@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, line_quality, near_dedup, packing, personal_data, token_files
+from carelake.llm import decontamination, license_scan, line_quality, near_dedup, packing, personal_data, token_files
 from carelake.llm.tokens import tokenizer_file
 from carelake.session import new_work_folder
 
@@ -58,3 +58,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for kind, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_list("base"), 256).alias("base_sha256"),
                         personal_data.span_list(F.concat("base", "added")).alias("spans"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and statements in every document."""
+    found = license_scan.scan_licenses(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").cast("long").alias("first_word"),
+                        F.array_max("places").cast("long").alias("last_word"), F.array_join("base_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
