@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, license_scan, line_quality, near_dedup, packing, personal_data, token_files
+from carelake.llm import decontamination, license_scan, line_quality, near_dedup, packing, page_text, personal_data, token_files, url_filter
 from carelake.llm.tokens import tokenizer_file
 from carelake.session import new_work_folder
 
@@ -66,3 +66,15 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").cast("long").alias("first_word"),
                         F.array_max("places").cast("long").alias("last_word"), F.array_join("base_labels", ",").alias("base_labels"),
                         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page may be used, by its own or its aliases' rules."""
+    pages = _table(spark, folder, "pages")
+    return url_filter.judge_urls(pages, url_filter.page_links(pages))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    found = page_text.extract_text(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
