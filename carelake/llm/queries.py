@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, license_scan, line_quality, near_dedup, packing, page_text, personal_data, token_files, url_filter
+from carelake.llm import decontamination, license_scan, line_quality, near_dedup, packing, page_text, personal_data, suffix_dedup, token_files, url_filter
 from carelake.llm.tokens import tokenizer_file
 from carelake.session import new_work_folder
 
@@ -78,3 +78,9 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     found = page_text.extract_text(_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier."""
+    found = suffix_dedup.remove_repeats(_table(spark, folder, "documents"), with_text=False)
+    return found.select("doc_id", "n_bytes", "n_removed", (F.size("spans") / 2).cast("long").alias("n_spans"), "kept_sha256")
