@@ -112,19 +112,19 @@ def profiles(docs: DataFrame, host: str, text: str, key: str) -> DataFrame:
             for part in row_blocks(batch):
                 found, (hashes, words, bounds) = measure(part.column("text"))
                 offsets = pa.array(bounds, pa.int32())
-                yield pa.record_batch([part.column("key"), part.column("host"), *(pa.array(v) for v in found.values()),
+                yield pa.record_batch([part.column("key"), part.column("print"), part.column("host"), *(pa.array(v) for v in found.values()),
                                        pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))),
                                        pa.ListArray.from_arrays(offsets, pa.array(words.astype(np.int32)))],
-                                      ["key", "host", *found, "lines", "line_words"])
+                                      ["key", "print", "host", *found, "lines", "line_words"])
 
-    return (docs.select(F.col(key).alias("key"), F.coalesce(F.xxhash64(F.col(host)), F.lit(0)).alias("host"), F.col(text).alias("text"))
-            .mapInArrow(profile, f"key {docs.schema[key].dataType.simpleString()}, host long, {MEASURES}, lines array<long>, line_words array<int>"))
+    return (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("print"), F.coalesce(F.xxhash64(F.col(host)), F.lit(0)).alias("host"), F.col(text).alias("text"))
+            .mapInArrow(profile, f"key {docs.schema[key].dataType.simpleString()}, print long, host long, {MEASURES}, lines array<long>, line_words array<int>"))
 
 
 def judge(docs: DataFrame, host: str = "source", text: str = "text", key: str = "doc_id",
           line_documents: int = LINE_DOCUMENTS) -> DataFrame:
-    """One row per document: the key, its measures, ``base_failed``,
-    ``boilerplate_words`` and ``kept``."""
+    """One row per document: the key, ``print`` (a hash of its text), its
+    measures, ``base_failed``, ``boilerplate_words`` and ``kept``."""
     spark = docs.sparkSession
     folder = new_work_folder(spark, "line_profiles")
     profiles(docs, host, text, key).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
