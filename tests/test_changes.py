@@ -119,7 +119,7 @@ def test_insert_dump_loader(spark):
                 "INSERT INTO address VALUES broken\n")
     rows = as_set(loaders.load_insert_dump(spark, folder, "address", ADDRESS))
     assert rows == [(1, "O'Hara St, (rear)", "Zoë", "AL", 1234), (2, None, "B", None, None)]
-    assert len(loaders.unparsed_dump_lines(spark, folder).collect()) == 1
+    assert len(loaders.unparsed_dump_lines(spark, folder, {"address": ADDRESS}).collect()) == 1
 
 
 def test_store_replace_and_create_if_absent(spark):
