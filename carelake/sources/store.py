@@ -112,7 +112,8 @@ def read_stored(spark: SparkSession, root: str, name: str, schema=None) -> DataF
     reader = spark.read.option("basePath", f"{root.rstrip('/')}/{name}")
     if schema is None:
         return reader.parquet(*paths).drop("version")
-    return reader.parquet(*paths).select(*schema.fieldNames())
+    # With its schema declared, a table whose versions hold no rows reads as empty.
+    return reader.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
 def compact(spark: SparkSession, root: str, name: str, transform=None,

@@ -47,6 +47,17 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return df
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored table as a stream, be it one Parquet file or a folder of them."""
+    path = table_path(folder, name)
+    row = spark.read.parquet(path).select("_metadata.file_name").first()
+    stream = spark.readStream.schema(SCHEMAS[name])
+    if row is not None and row[0] == f"{name}.parquet":
+        # A stream's source is a folder; here it is the one that holds the file.
+        return stream.option("pathGlobFilter", row[0]).parquet(folder)
+    return stream.parquet(path)
+
+
 class CareTables:
     """One DataFrame per table plus the clean views derived from them."""
 

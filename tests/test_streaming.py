@@ -4,10 +4,13 @@ tests."""
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 from carelake.plans import changes
 from carelake.sources.schemas import ADDRESS, STOCK_UPDATE
+from carelake.sources.tables import stream_table
 from carelake.streaming import places, stock
 from carelake.streaming.equivalence import compare_logs
 
@@ -84,3 +87,28 @@ def test_stock_stream_continues_from_a_seed_snapshot(spark):
     _drain(stock.start_stock_log_stream(stream, f"{work}/log", f"{work}/checkpoint", seed=seed))
     assert sorted((r["medicineID"], r["quantity"]) for r in stock.read_change_log(spark, f"{work}/log").collect()) \
         == [(5, 300), (6, -30)]
+
+
+def test_ids_stay_unique_when_a_run_stops_after_its_write(spark):
+    events = lambda *rows: spark.createDataFrame([("change", 1, m, s, q, s - 1, 0, s, q) for m, s, q in rows], stock.EVENT_SCHEMA)
+    root = tempfile.mkdtemp(prefix="run-stop-", dir="/tmp")
+    stock.write_events(events((5, 2, 10), (6, 3, 20)), 0, root)
+    # The stream stopped before noting batch 0 as done, so it comes again.
+    stock.write_events(events((5, 2, 10), (6, 3, 20)), 0, root)
+    stock.write_events(events((7, 4, 30)), 1, root)
+    assert sorted(tuple(r) for r in stock.read_change_log(spark, root).collect()) == [(1, 5, 10), (2, 6, 20), (3, 7, 30)]
+
+
+def test_streams_read_files_and_folders_alike(spark, tmp_path):
+    rows = spark.createDataFrame([(i, None, f"c{i}", "X", None) for i in range(20)], ADDRESS)
+    rows.repartition(3).write.parquet(f"{tmp_path}/parts/address.parquet")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/one")
+    os.makedirs(f"{tmp_path}/file")
+    part = next(name for name in os.listdir(f"{tmp_path}/one") if name.startswith("part-"))
+    shutil.copy(f"{tmp_path}/one/{part}", f"{tmp_path}/file/address.parquet")
+    logs = []
+    for kind in ("parts", "file"):
+        root = f"{tmp_path}/{kind}-log"
+        _drain(places.start_place_log_stream(stream_table(spark, f"{tmp_path}/{kind}", "address"), root, f"{root}/_checkpoint"))
+        logs.append(sorted((r.placeName, r.placeType) for r in places.read_place_log(spark, root).collect()))
+    assert len(logs[0]) == 21 and logs[0] == logs[1]
