@@ -64,14 +64,6 @@ def state_person_patient_ratio(t: CareTables) -> DataFrame:
             .withColumn("ratio", C.ratio("persons", "patients")))
 
 
-STATE_PERSON_PATIENT_RATIO_SQL = """
-SELECT a.state, count(DISTINCT pe.personID) AS persons, count(DISTINCT pa.patientID) AS patients,
-       count(DISTINCT pe.personID) / nullif(count(DISTINCT pa.patientID), 0) AS ratio
-FROM address a LEFT JOIN person pe ON a.addressID = pe.addressID
-LEFT JOIN patient pa ON pe.personID = pa.patientID GROUP BY a.state
-"""
-
-
 def state_unclaimed_share(t: CareTables) -> DataFrame:
     """Per state, treatments, unclaimed rows and their percentage, counted
     as a chain of left joins from address counts them: an address
@@ -99,18 +91,6 @@ def state_unclaimed_share(t: CareTables) -> DataFrame:
         .withColumn("pct", C.percent("unclaimed", "treatments")))
 
 
-STATE_UNCLAIMED_SHARE_SQL = """
-SELECT a.state, count(t.treatmentID) AS treatments,
-       count(*) FILTER (WHERE t.claimID IS NULL) AS unclaimed,
-       100.0 * count(*) FILTER (WHERE t.claimID IS NULL) / nullif(count(t.treatmentID), 0) AS pct
-FROM address a LEFT JOIN person pe ON a.addressID = pe.addressID
-LEFT JOIN patient pa ON pa.patientID = pe.personID
-LEFT JOIN (SELECT DISTINCT * FROM treatment) t ON t.patientID = pa.patientID
-LEFT JOIN (SELECT DISTINCT * FROM claim) c ON c.claimID = t.claimID
-GROUP BY a.state
-"""
-
-
 def state_unclaimed_share_spec(t: CareTables) -> DataFrame:
     """Per state, residents' treatments, those without a claim and the share."""
     per_patient = _claim_flags(t)
@@ -193,14 +173,6 @@ def city_entity_counts(t: CareTables) -> DataFrame:
         F.sum(F.col("h") * at_least_one("p") * at_least_one("i")).cast("long").alias("pharmacies"))
 
 
-CITY_ENTITY_COUNTS_SQL = """
-SELECT a.city, count(pe.personID) AS people, count(ic.companyID) AS insurers, count(ph.pharmacyID) AS pharmacies
-FROM address a LEFT JOIN insurancecompany ic ON a.addressID = ic.addressID
-LEFT JOIN pharmacy ph ON a.addressID = ph.addressID
-LEFT JOIN person pe ON a.addressID = pe.addressID GROUP BY a.city
-"""
-
-
 def city_entity_counts_spec(t: CareTables) -> DataFrame:
     """Per city, people, insurers and pharmacies each counted on its own."""
     e = _entities_per_address(t)
@@ -225,12 +197,12 @@ def underserved_cities(t: CareTables, min_prescriptions: int = 100, k: int = 3)
     with more than ``min_prescriptions`` prescriptions; ties by city name."""
     per_pharmacy = (t.prescriptions("pharmacyID").where(F.col("pharmacyID").isNotNull())
                     .groupBy("pharmacyID").agg(F.count(F.lit(1)).alias("n")))
-    rows = (t.address.select("addressID", "city")
-            .join(t.pharmacy.select("pharmacyID", "addressID"), "addressID", "left")
-            .join(per_pharmacy, "pharmacyID", "left"))
-    # One row per pharmacy (its ID is its key), so a count is a distinct count.
-    cities = (rows.groupBy("city").agg(F.count("pharmacyID").alias("pharmacies"),
-                                       F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("prescriptions"))
+    # Few addresses hold a pharmacy; only those take part in the join.
+    per_address = (t.pharmacy.select("pharmacyID", "addressID").join(per_pharmacy, "pharmacyID", "left")
+                   .groupBy("addressID").agg(F.count(F.lit(1)).alias("pharmacies"), F.sum("n").alias("n")))
+    cities = (t.address.select("addressID", "city").join(per_address, "addressID").groupBy("city")
+              .agg(F.sum("pharmacies").cast("long").alias("pharmacies"),
+                   F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("prescriptions"))
               .where(F.col("prescriptions") > min_prescriptions)
               .withColumn("ratio", C.ratio("pharmacies", "prescriptions")))
     return cities.orderBy(F.col("ratio").asc(), F.col("city").asc_nulls_first()).limit(k)

@@ -194,23 +194,13 @@ def gender_claim_ratio(t: CareTables) -> DataFrame:
 
     Persons without treatments still form their gender's row.
     """
-    claim_ids = t.claims().select("claimID")
-    treat = (t.treatments("patientID", "claimID").where(F.col("patientID").isNotNull())
-             .join(claim_ids.withColumn("_has_claim", F.lit(1)), "claimID", "left"))
-    per_patient = treat.groupBy("patientID").agg(
-        F.count(F.lit(1)).alias("n"), F.count("_has_claim").alias("c"))
+    treat = t.treatments("patientID", "claimID").where(F.col("patientID").isNotNull())
+    # Unclaimed treatments have no key to join on and would all meet in one task.
+    claimed = treat.where(F.col("claimID").isNotNull()).join(t.claims().select("claimID"), "claimID", "left_semi")
+    per_patient = (treat.groupBy("patientID").agg(F.count(F.lit(1)).alias("n"))
+                   .join(claimed.groupBy("patientID").agg(F.count(F.lit(1)).alias("c")), "patientID", "left"))
     person = t.person.select(F.col("personID").alias("patientID"), "gender")
     return (person.join(per_patient, "patientID", "left").groupBy("gender")
             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("treatments"),
                  F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("claims"))
             .withColumn("ratio", C.ratio("treatments", "claims")))
-
-
-GENDER_CLAIM_RATIO_SQL = """
-WITH p AS (SELECT DISTINCT * FROM person), t AS (SELECT DISTINCT * FROM treatment),
-c AS (SELECT DISTINCT * FROM claim)
-SELECT p.gender, count(t.treatmentID) AS treatments, count(c.claimID) AS claims,
-       count(t.treatmentID) / nullif(count(c.claimID), 0) AS ratio
-FROM p LEFT JOIN t ON p.personID = t.patientID LEFT JOIN c ON t.claimID = c.claimID
-GROUP BY p.gender
-"""

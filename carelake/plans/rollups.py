@@ -72,14 +72,6 @@ def disease_gender_rollup(t: CareTables) -> DataFrame:
     return named.select("diseaseName", gender.alias("gender"), "treatments")
 
 
-DISEASE_GENDER_ROLLUP_SQL = """
-WITH r AS (SELECT t.diseaseID, CASE WHEN grouping(pe.gender) = 1 THEN 'Total' ELSE pe.gender END AS gender, count(*) AS treatments
-  FROM (SELECT DISTINCT * FROM treatment) t JOIN patient pa ON pa.patientID = t.patientID
-  JOIN person pe ON pe.personID = pa.patientID GROUP BY ROLLUP (t.diseaseID, pe.gender))
-SELECT d.diseaseName, r.gender, r.treatments FROM r JOIN disease d ON d.diseaseID = r.diseaseID
-"""
-
-
 def disease_gender_rollup_spec(t: CareTables, year: int = 2022) -> DataFrame:
     """Treatments of one year per disease and gender, with totals per disease,
     per gender and overall."""

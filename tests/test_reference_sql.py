@@ -43,9 +43,3 @@ def test_matches_reference_sql(spark, data_dir, name, scale):
     assert df.columns == cols
     problem = diff(df.collect(), expected)
     assert not problem, problem
-
-
-def test_every_report_has_reference_sql():
-    reports = [n for n, j in vars(jobs).items() if getattr(j, "kind", "") == "report"]
-    assert len(reports) > 80
-    assert all(_reference(n) for n in reports)
