@@ -56,7 +56,7 @@ TEMPLATES = [
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License"),
     ("cc0", "To the extent possible under law the author has waived all copyright and related rights to this work"),
 ]
-CONTAINMENT = 0.9
+CONTAINMENT = 0.95
 
 
 def template_words(text: str) -> list[str]:
