@@ -20,15 +20,15 @@ def _cols(names: Sequence[str | Column] | str) -> list[Column]:
 
 
 def rows_at_max(df: DataFrame, group: Sequence[str] | str, value: str) -> DataFrame:
-    """Rows whose ``value`` equals the highest of their group; ties all kept."""
-    w = Window.partitionBy(*_cols(group))
-    return df.withColumn("_top", F.max(value).over(w)).where(F.col(value) == F.col("_top")).drop("_top")
+    """Rows whose ``value`` equals the highest of their group; ties all kept.
 
-
-def rows_at_min(df: DataFrame, group: Sequence[str] | str, value: str) -> DataFrame:
-    """Rows whose ``value`` equals the lowest of their group; ties all kept."""
-    w = Window.partitionBy(*_cols(group))
-    return df.withColumn("_low", F.min(value).over(w)).where(F.col(value) == F.col("_low")).drop("_low")
+    The maximum is a grouped aggregate, so a group with many candidates is
+    reduced on the map side instead of being gathered for a window.
+    """
+    keys = [group] if isinstance(group, str) else list(group)
+    tops = df.groupBy(*keys).agg(F.max(value)).toDF(*(f"_g{i}" for i in range(len(keys))), "_top")
+    same = [F.col(k).eqNullSafe(F.col(f"_g{i}")) for i, k in enumerate(keys)]
+    return df.join(tops, [*same, F.col(value) == F.col("_top")], "left_semi")
 
 
 def dense_rank_within(df: DataFrame, group: Sequence[str] | str, value: str, k: int,

@@ -65,9 +65,19 @@ def claimed_treatments(t: CareTables, columns: Sequence[str | Column] = ("diseas
     columns. Treatments whose claimID has no claim row drop out.
     """
     not_null = F.col("claimID").isNotNull()
-    treat = t.treatments("claimID", *columns, where=not_null if where is None else where & not_null)
-    claim = t.claims("balance", "uin")
-    return treat.join(claim, "claimID")
+    treat = t.treatment.where(not_null if where is None else where & not_null).select("treatmentID", "claimID", *columns)
+    return joined_once(t, treat, t.claim.select("claimID", "balance", "uin"), "claimID")
+
+
+def joined_once(t: CareTables, feed: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Two fact feeds joined on ``key``, repeated rows of either counted once.
+
+    ``other`` is reduced where the join needs it, and ``feed`` after the join,
+    when its copies already share a partition: each feed is shuffled once.
+    """
+    if t.clean:
+        return feed.join(other, key)
+    return feed.join(other.repartition(key).distinct(), key).distinct()
 
 
 def plans_with_company(t: CareTables) -> DataFrame:
@@ -90,6 +100,6 @@ def prescriptions_with_treatment(t: CareTables, columns: Sequence[str | Column],
     ``where`` filters the treatments (a date range, typically) before the
     join, so only the matching treatment rows are shuffled.
     """
-    presc = t.prescriptions("treatmentID", *columns).where(F.col("treatmentID").isNotNull())
-    treat = t.treatments(*treatment_columns, where=where)
-    return presc.join(treat, "treatmentID")
+    presc = t.prescription.where(F.col("treatmentID").isNotNull()).select("prescriptionID", "treatmentID", *columns)
+    treat = (t.treatment if where is None else t.treatment.where(where)).select("treatmentID", *treatment_columns)
+    return joined_once(t, presc, treat, "treatmentID")
