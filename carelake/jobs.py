@@ -13,8 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans import (changes, diseases, geography, insurance, medicines, patients, pharmacies, quality,
-                            refresh, rollups)
+from carelake.plans import (changes, diseases, geography, insurance, medicines, operations, patients, pharmacies,
+                            quality, refresh, rollups)
 from carelake.session import new_work_folder
 from carelake.sources import store
 from carelake.sources.tables import read_table
@@ -59,6 +59,13 @@ cohort_listing_spec = _on_folder(patients.cohort_listing_spec)
 repeat_patients = _on_folder(patients.repeat_patients)
 gender_claim_ratio = _on_folder(patients.gender_claim_ratio)
 
+# Operations
+claim_reconciliation = _on_folder(operations.claim_reconciliation)
+stock_shortfall = _on_folder(operations.stock_shortfall)
+disease_outbreaks = _on_folder(operations.disease_outbreaks)
+research_extract = _on_folder(operations.research_extract)
+treatment_forecast = _on_folder(operations.treatment_forecast)
+
 # Diseases
 disease_gender_ratio = _on_folder(diseases.disease_gender_ratio)
 disease_gender_counts = _on_folder(diseases.disease_gender_counts)
@@ -242,6 +249,12 @@ def residence_join(spark: SparkSession, folder: str) -> DataFrame:
     return back.drop("year")
 
 
+def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the table of one wide row per patient and return it."""
+    rows = operations.patient_summary(CareTables.from_folder(spark, folder))
+    return _write_and_read(spark, rows, "patient_summary", "patients")
+
+
 def claims_join(spark: SparkSession, folder: str) -> DataFrame:
     """Write the claimed-treatment table and return it."""
     joined = refresh.claims_join(CareTables.from_folder(spark, folder))
