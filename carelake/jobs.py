@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans import (changes, diseases, geography, insurance, medicines, operations, patients, pharmacies,
+from carelake.plans import (changes, deliveries, diseases, geography, insurance, medicines, operations, patients, pharmacies,
                             quality, refresh, rollups)
 from carelake.session import new_work_folder
 from carelake.sources import store
@@ -255,6 +255,15 @@ def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(spark, rows, "patient_summary", "patients")
 
 
+def nightly_stock_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the nights of stock deliveries not loaded yet into the lasting
+    stock and change log under ``root`` (a new folder unless given), and
+    return the account of every night."""
+    root = root or new_work_folder(spark, "nightly_stock_load")
+    deliveries.load_nights(deliveries.read_deliveries(spark, folder), root)
+    return deliveries.read_nights(spark, root)
+
+
 def claims_join(spark: SparkSession, folder: str) -> DataFrame:
     """Write the claimed-treatment table and return it."""
     joined = refresh.claims_join(CareTables.from_folder(spark, folder))
