@@ -275,8 +275,8 @@ def average_claim_balance(t: CareTables, year: int = 2022, patterns: DataFrame |
     pooled over every insurer whose name contains it (any case), as an
     integer; NULL when nothing matches.
 
-    Balances are summed per insurer first, so the pattern match joins two
-    tables of at most one row per insurer.
+    Patterns are matched with the insurer table alone; balances, summed per
+    insurer, then join on its key.
     """
     if patterns is None:
         patterns = insurer_name_patterns(t.insurancecompany)
@@ -284,12 +284,12 @@ def average_claim_balance(t: CareTables, year: int = 2022, patterns: DataFrame |
         patterns = t.spark.createDataFrame([(patterns,)], "pattern string")
     per_uin = (claimed_treatments(t, ("date",), where=C.in_year("date", year))
                .groupBy("uin").agg(F.sum("balance").alias("s"), F.count("balance").alias("c")))
-    per_company = (per_uin.join(plans_with_company(t), "uin")
-                   .groupBy("companyID", "companyName").agg(F.sum("s").alias("s"), F.sum("c").alias("c")))
-    # A containment match is not an equi-join; both sides hold at most one row
-    # per insurer, and Spark's size check picks the side to broadcast.
-    matched = patterns.join(per_company,
-                            F.lower(per_company["companyName"]).contains(F.lower(patterns["pattern"])), "left")
+    per_company = (per_uin.join(t.plans().select("uin", "companyID"), "uin")
+                   .groupBy("companyID").agg(F.sum("s").alias("s"), F.sum("c").alias("c")))
+    # Containment is no equi-join; Spark broadcasts the insurers, a fixed table.
+    company = t.insurancecompany.select("companyID", "companyName")
+    matched = (patterns.join(company, F.lower(company["companyName"]).contains(F.lower(patterns["pattern"])), "left")
+               .join(per_company, "companyID", "left"))
     return matched.groupBy("pattern").agg(
         F.round(F.try_divide(F.sum("s"), F.sum("c"))).cast("long").alias("balance"))
 

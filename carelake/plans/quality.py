@@ -114,20 +114,16 @@ def repeated_keys(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     """Key values of one feed delivered more than once, with the number of
     copies and whether the copies differ.
 
-    First only the key columns are shuffled to find repeated values; full
-    rows are shuffled only for those keys. Copies conflict when the smallest
-    and the largest whole row differ (arrays compare element by element,
-    NULLs equal).
+    One pass: each row travels as its key and a hash of all its columns, and
+    copies conflict when their smallest and largest hash differ.
     """
     key = list(key)
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    repeated = df.join(counts.select(*key), key, "left_semi")
-    row = F.struct(*[F.col(c) for c in df.columns])
-    spread = repeated.groupBy(*key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    whole = F.xxhash64(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
     text_key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key])
-    return (counts.join(spread, key)
-            .select(F.lit(table).alias("table"), text_key.alias("key"), "copies",
-                    (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting")))
+    return (df.select(*key, whole.alias("_row")).groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
+            .where(F.col("copies") > 1)
+            .select(F.lit(table).alias("table"), text_key.alias("key"), "copies", (F.col("_lo") != F.col("_hi")).alias("conflicting")))
 
 
 def duplicate_deliveries(t: CareTables) -> DataFrame:

@@ -44,11 +44,10 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
-    The cluster's ``spark.checkpoint.dir`` (or a folder already set on the
-    SparkContext); when neither is set, a ``_carelake`` folder inside the
-    session's warehouse (``spark.sql.warehouse.dir``), which is shared
-    storage wherever managed tables live. Never a machine-local temporary
-    folder.
+    The cluster's ``spark.checkpoint.dir``, or a folder already set on the
+    SparkContext. Without either, a session on one machine uses a
+    ``_carelake`` folder in its warehouse, and a cluster session stops here:
+    what one executor wrote to its own disk would be lost to the others.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -56,6 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     on_context = spark.sparkContext.getCheckpointDir()
     if on_context:
         return on_context.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_carelake"
 
 
