@@ -17,8 +17,8 @@ from carelake.plans import (changes, deliveries, diseases, geography, insurance,
                             quality, refresh, rollups)
 from carelake.session import new_work_folder
 from carelake.sources import store
-from carelake.sources.tables import read_table
-from carelake.sources.tables import CareTables
+from carelake.sources.tables import CareTables, read_table
+from carelake.streaming import places
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -227,19 +227,27 @@ clean_text_names = _on_folder(changes.clean_text_names)
 clean_text_names.kind = "change"
 
 
-def inventory_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the stock changes of the feed to a stored change log, write
-    the new stock snapshot, and return the log."""
+def inventory_change_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Append the stock changes of the feed to the change log under ``root`` (a
+    new folder unless given), write the new stock, and return the log. Rows
+    that an earlier run has logged add nothing."""
     t = CareTables.from_folder(spark, folder)
-    root = new_work_folder(spark, "inventory_change_log")
-    log_exists = store.table_exists(spark, root, "keeplog")
-    start = store.read_stored(spark, root, "keeplog").agg(F.max("id")) if log_exists else 0
-    log = changes.inventory_change_log(t.stock_update, start)
-    store.write_table(log, root, "keeplog", store.APPEND)
-    store.write_table(changes.merge_stock(t.stock_update), root, "stock")
+    root = root or new_work_folder(spark, "inventory_change_log")
+    append_stock_changes(t, root)
     return store.read_stored(spark, root, "keeplog")
 
 
+def append_stock_changes(t: CareTables, root: str) -> None:
+    """Continue the change log and the stock stored under ``root``."""
+    feed, start, current = t.stock_update, 0, None
+    if store.table_exists(t.spark, root, "stock"):
+        current = store.read_stored(t.spark, root, "stock")
+        feed = changes.beyond_stock(feed, current)
+        start = store.read_stored(t.spark, root, "keeplog").agg(F.max("id"))
+    store.write_table(changes.inventory_change_log(feed, start), root, "keeplog", store.APPEND)
+    store.write_table(changes.merge_stock(t.stock_update, current), root, "stock")
+
+
 def residence_join(spark: SparkSession, folder: str) -> DataFrame:
     """Write the treatment residence table, partitioned by year and sorted by
     date, and return it."""
@@ -291,15 +299,16 @@ def nightly_reports() -> dict[str, Callable[..., DataFrame]]:
             if callable(job) and getattr(job, "report", None) is not None and getattr(job, "kind", "") == "report"}
 
 
-def nightly_refresh(spark: SparkSession, folder: str, parallel_writes: int = 4) -> DataFrame:
+def nightly_refresh(spark: SparkSession, folder: str, parallel_writes: int = 4, log_root: str | None = None) -> DataFrame:
     """The scheduled workload: curate the fact tables, validate the raw
-    tables, append the stock change log, and run every report over the
-    curated tables, writing each result. Returns one row per written table
-    with its row count.
+    tables, continue the stock change log and the place log, and run every
+    report over the curated tables, writing each result. Returns one row per
+    written table with its row count.
 
     The report writes are independent Spark jobs; up to ``parallel_writes``
     of them are submitted at once from driver threads so small reports do
-    not leave the cluster idle.
+    not leave the cluster idle. The logs last from night to night when
+    ``log_root`` names their folder.
     """
     raw = CareTables.from_folder(spark, folder)
     root = new_work_folder(spark, "nightly_refresh")
@@ -309,11 +318,13 @@ def nightly_refresh(spark: SparkSession, folder: str, parallel_writes: int = 4)
                "duplicate_deliveries": quality.duplicate_deliveries(raw)}
     curated = refresh.read_curated(spark, root)
     outputs.update({f"report_{name}": report(curated) for name, report in nightly_reports().items()})
-    store.write_table(changes.inventory_change_log(raw.stock_update), root, "keeplog", store.APPEND)
-    written.append("keeplog")
+    logs = log_root or f"{root}/logs"
+    append_stock_changes(raw, logs)
+    log = places.read_place_log(spark, logs) if store.table_exists(spark, logs, places.LOG_NAME) else None
+    store.write_table(changes.new_places_log(raw.address, log), logs, places.LOG_NAME, store.APPEND)
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         futures = {name: pool.submit(store.write_table, df, root, name) for name, df in outputs.items()}
         for name, future in futures.items():
             future.result()
             written.append(name)
-    return refresh.table_sizes(spark, root, written)
+    return refresh.table_sizes(spark, root, written).union(refresh.table_sizes(spark, logs, ["keeplog", places.LOG_NAME]))

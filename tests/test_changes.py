@@ -9,6 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from carelake.jobs import append_stock_changes
 from carelake.operators.sequence import assign_sequence
 from carelake.plans import changes, quality
 from carelake.sources import loaders, store
@@ -189,3 +190,11 @@ def test_update_rows_returns_images(spark):
     new, images = changes.update_rows(df, F.col("id") == 2, {"n": F.col("n") + 10, "name": F.lit("z")}, ["id"])
     assert as_set(new) == [(1, "a", 5), (2, "z", 16)]
     assert as_set(images) == [(2, 6, 16, "b", "z")]
+
+
+def test_a_second_run_logs_only_what_is_new(spark, tmp_path):
+    first = [(1, 5, 700, 0, 1, None), (1, 5, 900, 0, 3, None), (2, 6, 10, 0, 2, None)]
+    later = [(1, 5, 800, 0, 2, None), (1, 5, 850, 0, 6, None), (2, 6, 15, 0, 5, None), (3, 7, 1, 0, 7, None), (3, 7, 4, 0, 8, None)]
+    for rows in (first, first, first + later, first + later):
+        append_stock_changes(tables(spark, stock_update=rows), str(tmp_path))
+    assert as_set(store.read_stored(spark, str(tmp_path), "keeplog")) == [(1, 5, 200), (2, 6, 5), (3, 5, -50), (4, 7, 3)]
