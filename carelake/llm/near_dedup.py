@@ -11,11 +11,12 @@ threshold, and everything reachable over links is one component.
    is missed with a chance of 1 in 12,000, a pair at 0.8 with 1 in a million.
 2. Documents with the same set are linked at once; one of them stands for all.
 3. Documents with an equal band meet in a bucket. No bucket is gathered or
-   paired up: it names pivots, every other member is compared with them on
-   full sets, and the pivots leave. Members already known to be connected
-   are not compared again, so a large group of copies is done after its most
-   central member has been a pivot, and the loop ends when no bucket holds two
-   members of different components.
+   paired up: it names pivots, the other members are compared with them, and
+   members already known to be connected are not compared again. A large group
+   of copies is joined by its most central member, the first pivot. Buckets that
+   still hold several components then name 16 pivots, then 4096 and so on, until
+   all members have been one. Before texts are read, a sketch of one bit
+   for 256 of the indicators rules pairs out; at 0.75 it errs once in 10^9.
 
 Null or empty texts have no shingles and are linked with nothing. Rows that
 share a key are separate documents. An empty table gives an empty result.
@@ -33,11 +34,15 @@ from pyspark.sql import functions as F
 from carelake.llm.graph import connected_components
 from carelake.llm.line_quality import in_row
 from carelake.llm.textbytes import LOWER, NOT_SPACE, buffers, hash_spans, hash_windows, mix, row_blocks, rows_of, spans
-from carelake.session import ensure_checkpoint_dir, new_work_folder
+from carelake.session import new_work_folder
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS, BAND_SIZE = 48, 6
+# Times as many pivots in the second round, and in each one after it.
+MORE_PIVOTS = 16, 256
+# Equal documents agree on all sketch bits, unrelated ones on half of them.
+SKETCH_BITS, LEAST_EQUAL_BITS = 256, 184
 PERMUTATIONS = np.random.Generator(np.random.PCG64(8)).integers(0, 1 << 63, BANDS * BAND_SIZE // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -58,8 +63,8 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[first[order]], np.searchsorted(row[order], np.arange(len(bounds)))
 
 
-def bands(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Band hashes of each row with shingles, one row of ``BANDS`` values each."""
+def bands(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row with shingles its ``BANDS`` band hashes, and its sketch."""
     filled = bounds[:-1][np.diff(bounds) > 0]
     signature = np.empty((2 * len(PERMUTATIONS), len(filled)), np.uint64)
     if len(filled):
@@ -70,7 +75,8 @@ def bands(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(filled), 1)
     for k in range(BAND_SIZE):
         total = mix(total + signature.reshape(BANDS, BAND_SIZE, -1)[:, k])
-    return np.ascontiguousarray(total.T)
+    bits = np.packbits((signature[:SKETCH_BITS] >> np.uint64(32)).astype(np.uint8).T & 1, axis=1)
+    return np.ascontiguousarray(total.T), bits.reshape(-1).view(np.int64).reshape(len(filled), SKETCH_BITS // 64)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -82,13 +88,14 @@ def signatures(docs: DataFrame) -> DataFrame:
                 sizes = np.diff(bounds)
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(h)]) for h in (hashes, mix(hashes + np.uint64(1)))]
                 same = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
-                ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))])
-                yield pa.record_batch([part.column("key"), part.column("print"), pa.array(sizes), pa.array(same[0]), pa.array(same[1]),
-                                       pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands(hashes, bounds).reshape(-1).view(np.int64)))],
-                                      ["key", "print", "n_shingles", "set_a", "set_b", "bands"])
+                found, sketch = bands(hashes, bounds)
+                filled = np.concatenate([[0], np.cumsum(sizes > 0)])
+                lists = [pa.ListArray.from_arrays(pa.array(filled * values.shape[1], pa.int32()), pa.array(values.reshape(-1).view(np.int64))) for values in (found, sketch)]
+                yield pa.record_batch([part.column("key"), part.column("print"), pa.array(sizes), pa.array(same[0]), pa.array(same[1]), *lists],
+                                      ["key", "print", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"key {kind}, print long, n_shingles long, set_a long, set_b long, bands array<long>")
+    return docs.mapInArrow(sign, f"key {kind}, print long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
 
 
 def similar(pairs: DataFrame, percent: int) -> DataFrame:
@@ -111,53 +118,55 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     ``n_shingles``, ``component_id`` (the smallest key of its component) and
     ``row``, with ``first_row`` the one row that stands for the component."""
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     folder = new_work_folder(spark, "near_duplicates")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     plain = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
-    signatures(plain).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/signatures")
-    signed = spark.read.parquet(f"{folder}/signatures")
-    filled = signed.where("n_shingles > 0")
+    signed = stored(signatures(plain).withColumn("row", F.monotonically_increasing_id()), "signatures")
 
-    one = filled.groupBy("set_a", "set_b").agg(F.min("row").alias("one"))
-    same = filled.select("row", "set_a", "set_b").join(one, ["set_a", "set_b"]).where("row != one").select(F.col("row").alias("a"), F.col("one").alias("b")).checkpoint()
+    # The first of several equal sets stands for them.
+    sets = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("row").alias("one"))
+    own = stored(signed.select("row", "set_a", "set_b").join(sets, ["set_a", "set_b"]).select("row", "one"), "equal")
+    firsts = signed.join(own.where("row = one").select("row"), "row", "left_semi")
 
-    members = (filled.join(same.select(F.col("a").alias("row")), "row", "left_anti")
-               .select("row", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = members.join(shared, "bucket").checkpoint()
+    members = firsts.select("row", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(members.join(sizes, "bucket"), "members")
     # The member with most company comes first as a pivot.
     company = members.groupBy("row").agg(F.sum("size").alias("company"))
-    members = members.drop("size").join(company, "row").checkpoint()
-
-    wanted = filled.join(company, "row", "left_semi").select("row", "key", "print")
-    texts = (plain.join(wanted, (plain["print"] == wanted["print"]) & plain["key"].eqNullSafe(wanted["key"]))
-             .select("row", "text").dropDuplicates(["row"]))
-    texts.write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-
-    links, pivots, labels = same, 1, connected_components(same)
-    tested = spark.createDataFrame([], "a long, b long")
-    while True:
-        labelled = members.join(labels.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
-        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-        members_now = labelled.join(mixed, "bucket", "left_semi").withColumn("part", F.pmod(F.xxhash64("row", F.lit(pivots)), F.lit(pivots))).checkpoint()
-        if members_now.isEmpty():
-            break
-        chosen = members_now.groupBy("bucket", "part").agg(F.max(F.struct("company", "row", "n", "component")).alias("p")).select("bucket", "p.row", "p.n", "p.component")
-        p, m = chosen.alias("p"), members_now.alias("m")
-        low, high = F.least("p.n", "m.n"), F.greatest("p.n", "m.n")
-        pairs = (m.join(p, "bucket").where((F.col("p.component") != F.col("m.component")) & (100 * low >= percent * high))
-                 .select(F.greatest("p.row", "m.row").alias("a"), F.least("p.row", "m.row").alias("b")).distinct())
-        pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
-        tested = tested.union(pairs)
+    nodes = stored(firsts.join(company, "row").select("row", "key", "print", "company", F.col("n_shingles").alias("n"), "sketch"), "nodes")
+    wanted = nodes.select("row", F.col("key").alias("own"), F.col("print").alias("own_print"))
+    texts = stored(plain.join(wanted, (F.col("print") == F.col("own_print")) & F.col("key").eqNullSafe(F.col("own")))
+                   .select("row", "text").dropDuplicates(["row"]), "texts")
+
+    sketches = nodes.select("row", "company", "n", "sketch")
+    links, labels = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "row long, component long")
+    pivots, most = 1, sizes.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0]
+    while most:
+        placed = members.select("bucket", "row").join(labels, "row", "left").withColumn("component", F.coalesce("component", "row"))
+        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
+        active = stored(placed.join(mixed, "bucket", "left_semi").join(sketches, "row"), f"active_{pivots}")
+        last = pivots >= most
+        chosen = active.select("bucket", F.struct("row", "component", "n", "sketch").alias("p")) if last else (
+            active.groupBy("bucket", F.pmod(F.xxhash64("row"), F.lit(pivots)).alias("part"))
+            .agg(F.max_by(F.struct("row", "component", "n", "sketch"), F.struct("company", "row")).alias("p")).select("bucket", "p"))
+        equal = SKETCH_BITS - sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("p.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64))
+        low, high = F.least("p.n", "n"), F.greatest("p.n", "n")
+        pairs = (active.join(chosen, "bucket")
+                 .where((F.col("component") != F.col("p.component")) & (100 * low >= percent * high) & (equal >= LEAST_EQUAL_BITS))
+                 .select(F.greatest("row", "p.row").alias("a"), F.least("row", "p.row").alias("b")).distinct())
         with_texts = (pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
                       .join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b"))
-        links = links.union(similar(with_texts, percent)).checkpoint()
-        labels = connected_components(links)
-        members = members_now.join(chosen.select("bucket", "row"), ["bucket", "row"], "left_anti").select("row", "n", "bucket", "company")
-        pivots *= 8
-
-    placed = (signed.select("key", "print", "n_shingles", "row").join(labels.withColumnRenamed("node", "row"), "row", "left")
-              .withColumn("component", F.coalesce("component", "row")))
-    heads = placed.groupBy("component").agg(F.min(F.struct("key", "row")).alias("head"))
-    return placed.join(heads, "component").select(F.col("key").alias(key), "print", "n_shingles", F.col("head.key").alias("component_id"), "row", F.col("head.row").alias("first_row"))
+        links = links.union(stored(similar(with_texts, percent), f"links_{pivots}"))
+        labels = connected_components(links).withColumnRenamed("node", "row")
+        if last:
+            break
+        pivots *= MORE_PIVOTS[pivots > 1]
+
+    shown = (signed.select("key", "print", "n_shingles", "row").join(own, "row", "left").withColumn("one", F.coalesce("one", "row"))
+             .join(labels.withColumnRenamed("row", "one"), "one", "left").withColumn("component", F.coalesce("component", "one")))
+    heads = shown.groupBy("component").agg(F.min(F.struct("key", "row")).alias("head"))
+    return shown.join(heads, "component").select(F.col("key").alias(key), "print", "n_shingles", F.col("head.key").alias("component_id"), "row", F.col("head.row").alias("first_row"))
