@@ -16,7 +16,7 @@ threshold, and everything reachable over links is one component.
    of copies is joined by its most central member, the first pivot. Buckets that
    still hold several components then name 16 pivots, then 4096 and so on, until
    all members have been one. Before texts are read, a sketch of one bit
-   for 256 of the indicators rules pairs out; at 0.75 it errs once in 10^9.
+   for 256 of the indicators rules pairs out; at 0.75 it errs once in 14,000.
 
 Null or empty texts have no shingles and are linked with nothing. Rows that
 share a key are separate documents. An empty table gives an empty result.
@@ -42,7 +42,7 @@ BANDS, BAND_SIZE = 48, 6
 # Times as many pivots in the second round, and in each one after it.
 MORE_PIVOTS = 16, 256
 # Equal documents agree on all sketch bits, unrelated ones on half of them.
-SKETCH_BITS, LEAST_EQUAL_BITS = 256, 184
+SKETCH_BITS, LEAST_EQUAL_BITS = 256, 204
 PERMUTATIONS = np.random.Generator(np.random.PCG64(8)).integers(0, 1 << 63, BANDS * BAND_SIZE // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
