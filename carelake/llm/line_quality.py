@@ -8,12 +8,11 @@ Two kinds of rule reject a document:
 
 Lines are compared by a hash of their words in lower case without digits. A
 line is counted once per document and host, and the documents behind it must
-differ: copies and near copies of one document would otherwise make all its
-lines look like boilerplate. So each document with most of its words in common
-lines is represented by its most common line, and what counts is the number of
-representatives. Counts are pre-aggregated and only lines above the limit
-travel further, so neither a large host nor a line in every document gathers
-in one task.
+differ: copies of one document would otherwise make all its lines look like
+boilerplate. So documents with most of their words in common lines count once
+for each distinct set of such lines, and all others count one by one. Counts
+are pre-aggregated and only lines above the limit travel further, so neither a
+large host nor a line in every document gathers in one task.
 
 Null or empty texts have no words and fail the length rule. Rows that share a
 key are separate documents. A null host is a host of its own.
@@ -134,7 +133,7 @@ def judge(docs: DataFrame, host: str = "source", text: str = "text", key: str =
         "row", "n_words", F.xxhash64("host", "x.lines").alias("line"), F.col("x.line_words").alias("words"))
     often = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= line_documents)
     common = lines.join(often, "line")
-    speaker = common.groupBy("row").agg(F.when(2 * F.sum("words") > F.first("n_words"), F.max_by("line", F.struct("n", "line")))
+    speaker = common.groupBy("row").agg(F.when(2 * F.sum("words") > F.first("n_words"), F.bit_xor(F.xxhash64("line")))
                                         .otherwise(F.col("row")).alias("speaker"))
     boilerplate = (common.join(speaker, "row").groupBy("line", "speaker").agg(F.lit(1).alias("one"))
                    .groupBy("line").agg(F.count("one").alias("speakers")).where(F.col("speakers") >= line_documents).select("line"))

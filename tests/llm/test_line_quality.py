@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 from carelake.llm.line_quality import judge
 
@@ -52,5 +53,15 @@ def test_depleted_documents_go_and_copies_stay(spark):
     assert got[0].boilerplate_words == 60 and got[300].boilerplate_words == 0
 
 
+def test_pages_of_menu_lines_alone_count_one_by_one(spark):
+    rng = random.Random(3)
+    menu = [prose(rng, 12) for _ in range(8)]
+    pages = [(i, "s", "\n".join([menu[0], *chosen])) for i, chosen in enumerate(combinations(menu[1:], 4))]
+    copies = [(100 + i, "t", "\n".join(menu)) for i in range(30)]
+    got = {r.doc_id: r for r in judge(spark.createDataFrame(pages + copies, SCHEMA), line_documents=20).collect()}
+    assert {i for i, r in got.items() if r.kept} == {i for i, _, _ in copies}
+    assert all(got[i].boilerplate_words == 60 for i, _, _ in pages)
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], SCHEMA)).count() == 0
