@@ -15,8 +15,9 @@ from carelake.session import new_work_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or nothing but boilerplate."""
-    return selection.without(docs, line_quality.judge(docs).where("not kept"))
+    """Drop documents that are short, repetitive or nothing but boilerplate, and
+    take the lines that many documents of a host share out of the others."""
+    return line_quality.without_boilerplate(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
-from carelake.llm.line_quality import judge
+from carelake.llm.line_quality import judge, without_boilerplate
 
 SCHEMA = "doc_id long, source string, text string"
 
@@ -63,5 +63,17 @@ def test_pages_of_menu_lines_alone_count_one_by_one(spark):
     assert all(got[i].boilerplate_words == 60 for i, _, _ in pages)
 
 
+def test_shared_lines_leave_the_texts(spark):
+    rng = random.Random(4)
+    menu, articles = prose(rng, 6), [prose(rng, 60) for _ in range(25)]
+    docs = [(i, "s", f"{menu} {i}\n\n{a}\n{menu.upper()}") for i, a in enumerate(articles)]
+    other = (3, None, docs[3][2])  # the same key and text on another host
+    table = spark.createDataFrame([*docs, other, (50, "s", menu), (51, "s", None)], SCHEMA)
+    got = without_boilerplate(table, line_documents=20)
+    assert got.columns == table.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([other, *((i, "s", f"\n{a}") for i, a in enumerate(articles))], key=str)
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], SCHEMA)).count() == 0
+    assert without_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
