@@ -1,11 +1,11 @@
-"""License labels against plain Python over every line and template."""
+"""License labels against plain Python over every passage and template."""
 
 from __future__ import annotations
 
 import random
 import re
 
-from carelake.llm.license_scan import CONTAINMENT, PHRASES, TEMPLATES, scan_licenses, template_words
+from carelake.llm.license_scan import CONTAINMENT, MARKS, PHRASES, TEMPLATES, passage_step, scan_licenses, template_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -21,11 +21,13 @@ def expected(text):
         at = [i for i in range(len(own)) if own[i:i + len(parts)] == parts]
         places += at
         base |= {label} if at else set()
-    for line in (text or "").split("\n"):
+    step = passage_step(TEMPLATES)
+    for at in range(0, max(len(own) - step, 1), step):
+        passage = own[at:at + 2 * step]
         for label, template in TEMPLATES:
             wanted = set(template_words(template))
-            share = len(wanted & set(split(line))) / len(wanted)
-            if share >= CONTAINMENT:
+            share = len(wanted & set(passage)) / len(wanted)
+            if share >= CONTAINMENT and re.search(MARKS.get(label, ""), f" {' '.join(passage)} "):
                 similar.add(label)
                 score = max(score, share)
     return len(own), sorted(places), sorted(base), sorted(base | similar), 1.0 if base else score
@@ -49,5 +51,18 @@ def test_labels_match_comparison_of_all_lines(spark):
     assert sorted(((r.doc_id, r.n_words, sorted(r.places), r.base_labels, r.labels, r.score) for r in got), key=key) == sorted(((i, *expected(t)) for i, t in docs), key=key)
 
 
+def test_wrapped_and_reworded_statements(spark):
+    docs = [("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files"),
+            ("bsd", " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"),
+            ("gpl-3", "This program is licensed under\nthe GNU General\nPublic License,\nversion 3"),
+            ("agpl-3", "This work is licensed under the GNU Affero General Public License, version 3"),
+            ("apache-2", "Available under the Apache License, Version 2.0 (the License); licensed files"),
+            ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0."),
+            ("cc-by-sa", "This text is licensed under a Creative Commons Attribution-ShareAlike 4.0\nInternational License"),
+            ("", "This work is licensed under the GNU General Public License, version 1")]
+    got = scan_licenses(spark.createDataFrame(docs, "doc_id string, text string")).collect()
+    assert {r.doc_id: ",".join(r.labels) for r in got} == {label: label for label, _ in docs}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
