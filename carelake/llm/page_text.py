@@ -11,7 +11,12 @@ them.
 
 Rows are dealt out by ranges of host and path, so a host of any size spreads
 over many tasks; the pages at the ends of each range also go to the next range,
-so every page meets both its neighbours. Only three pages are held at a time.
+so every page meets both its neighbours.
+
+Where no ``article`` or ``main`` protects the text, a copy of the page would
+delete all of it. Such a page is compared with the nearest page that differs
+from it; if its part of the host has none, only markup decides. Pages wait for
+a later one only in a run of copies, which share the lines they hold.
 Null or empty pages have no text. Repeated rows are separate pages.
 """
 
@@ -47,6 +52,10 @@ SITE_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcru
     sponsor sponsored subscribe widget""".split())
 
 
+# Pages are copies when lines of one hold this share of the other's characters.
+COPY_SHARE = 0.8
+
+
 @dataclass(frozen=True)
 class Line:
     text: str
@@ -136,6 +145,13 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return shared
 
 
+def is_copy(lines: list[Line], other: list[Line]) -> bool:
+    """Hardly anything that may be main text is in only one of the pages."""
+    a, b = ([x.text for x in page if not x.site] for page in (lines, other))
+    shared = sum(len(a[i]) for i in common_lines(a, b))
+    return shared >= COPY_SHARE * max(sum(map(len, a)), sum(map(len, b)))
+
+
 def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
     shared = common_lines([x.text for x in lines], [x.text for x in neighbour]) if neighbour else set()
     return "\n".join(x.text for i, x in enumerate(lines) if not x.site and (x.content or i not in shared))
@@ -143,16 +159,44 @@ def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
     """One row per page: the key, the address and the main text."""
+    def same_host(page: dict, other: dict | None) -> bool:
+        return bool(other and page["host"] and other["host"] == page["host"])
+
+    def differs(page: dict, other: dict | None) -> bool:
+        return same_host(page, other) and not is_copy(page["lines"], other["lines"])
+
     def nearest(page: dict, others: list[dict | None]) -> list[Line] | None:
-        same = [x for x in others if x and x["host"] == page["host"] and page["host"]]
+        same = [x for x in others if same_host(page, x)]
         return max(same, key=lambda x: len(os.path.commonprefix([x["path"], page["path"]])))["lines"] if same else None
 
-    def result(before: dict | None, page: dict, after: dict | None) -> tuple:
-        return page["key"], page["url"], main_text(page["lines"], nearest(page, [before, after]))
+    def result(page: dict, others: list[dict | None]) -> tuple:
+        return page["key"], page["url"], main_text(page["lines"], nearest(page, others))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = page = None
         done: list[tuple] = []
+        waiting: list[dict] = []  # copies of each other without a differing page before them
+        held: dict[Line, Line] = {}
+
+        def finish(before: dict | None, page: dict, after: dict | None) -> None:
+            if any(x.content for x in page["lines"]):
+                page["earlier"] = None
+                if not page["guest"]:
+                    done.append(result(page, [before, after]))
+            else:
+                earlier = [before and {c: before[c] for c in ("host", "path", "lines")}, before and before["earlier"]]
+                page["earlier"] = next((x for x in earlier if differs(page, x)), None)
+                if page["guest"]:
+                    pass
+                elif page["earlier"]:
+                    done.append(result(page, [page["earlier"], after if differs(page, after) else None]))
+                else:
+                    page["lines"] = [held.setdefault(x, x) for x in page["lines"]]
+                    waiting.append(page)
+            if waiting and (not same_host(waiting[-1], after) or differs(waiting[-1], after)):
+                done.extend(result(x, [after if differs(x, after) else None]) for x in waiting)
+                waiting.clear()
+                held.clear()
 
         def flush() -> pa.RecordBatch:
             columns = [pa.array([row[i] for row in done], kind) for i, kind in enumerate((key_type, pa.string(), pa.string()))]
@@ -164,12 +208,12 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", sourc
                 for row in range(part.num_rows):
                     after = {c: part.column(c)[row].as_py() for c in ("key", "url", "host", "path", "guest")}
                     after["lines"] = page_lines(part.column("html")[row].as_py() or "")
-                    if page and not page["guest"]:
-                        done.append(result(before, page, after))
+                    if page:
+                        finish(before, page, after)
                     before, page = page, after
                 yield flush()
-        if page and not page["guest"]:
-            done.append(result(before, page, None))
+        if page:
+            finish(before, page, None)
         yield flush()
 
     key_type = to_arrow_type(pages.schema[key].dataType)

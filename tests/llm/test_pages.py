@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from carelake.llm import page_text
 from carelake.llm.page_text import common_lines, extract_text, page_lines
 from carelake.llm.url_filter import judge_urls, page_links
 
@@ -67,5 +68,16 @@ def test_main_text(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_copies_do_not_delete_each_other(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "range_ends", lambda places: [(("",) * 3, ("~",) * 3)])  # all pages in one range
+    page = "<div>Our site</div><div>{}</div><p>{}</p><div>All rights reserved</div>"
+    story = "A long story that stands in a plain paragraph, served under several addresses of the site, with nothing around it to mark it as the main text. " * 2
+    pages = [(i, f"http://{host}.org/{i}", page.format("Story", story)) for host, ids in (("a", (1, 3, 4)), ("b", (6, 7)), ("c", (11, 12))) for i in ids]
+    pages += [(5, "http://a.org/5", page.format("Other", "Quite another text, also of some length")), (10, "http://b.org/5", page.format("First", "Words that come before the copies"))]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, PAGES)).collect()}
+    assert {got[i] for i in (1, 3, 4, 6, 7)} == {f"Story\n{story.strip()}"}
+    assert got[5] == "Other\nQuite another text, also of some length" and all(story.strip() in got[i] for i in (11, 12))
+
+
 def test_long_pages_stay_fast():
     assert len(page_lines("<p>x" * 50_000 + "<div " + '"' * 9_999)) == 50_000
