@@ -5,7 +5,8 @@ with A to Z in lower case. A suffix automaton of the items is broadcast and
 every document's words stream through it; where the longest match reaches a
 whole window (ten words, or a shorter item in full) those words are hit. The
 items are taken in blocks of bounded size, each with an automaton of its own
-and one pass over the documents, so a large benchmark costs passes, not memory.
+and one pass over the documents, stored before the next one starts, so a large
+benchmark costs passes, not memory.
 
 Null or empty texts have no words and no hits. Items without words match
 nothing. Rows that share a key are separate documents. Without items, nothing
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.automaton import SuffixAutomaton
 from carelake.llm.textbytes import ALPHANUMERIC, LOWER, buffers, hash_spans, row_blocks, rows_of, spans
+from carelake.session import new_work_folder
 
 WINDOW = 10
 # Item words per automaton: some 200 MB in each worker.
@@ -67,7 +69,12 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, text: st
     found = docs.select(*(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(kept)), F.lit(0).cast("long").alias("n_words"),
                         F.array().cast("array<long>").alias("hits"), F.array().cast("array<string>").alias("items"))
     at = f"_{kept.index(text)}"
-    for block in item_blocks(items, item_key, item_text):
+    folder, shared = new_work_folder(docs.sparkSession, "decontamination"), None
+    for number, block in enumerate(item_blocks(items, item_key, item_text)):
+        if shared:
+            found.write.parquet(f"{folder}/{number}")
+            found = docs.sparkSession.read.parquet(f"{folder}/{number}")
+            shared.destroy()
         shared = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block, window))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

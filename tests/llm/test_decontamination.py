@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from carelake.llm import decontamination
 from carelake.llm.decontamination import find_items, remove_items
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -43,6 +44,15 @@ def test_matches_search_of_all_windows(spark):
         assert rows == sorted((i, t or "", *expected(t, items, size)) for i, t in docs)
 
 
+def test_each_block_of_items_is_a_pass_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 10)
+    items = [(i, f"w{i} x{i} y{i} z{i}") for i in range(12)]
+    docs = [(i, f"before {t} after") for i, t in items] + [(20, " ".join(t for _, t in items)), (21, None)]
+    got = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), 4)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted((r.doc_id, unfold(r.hits), r["items"]) for r in got.collect()) == sorted((i, *expected(t, items, 4)[1:]) for i, t in docs)
+
+
 def test_removal_keeps_columns_and_clean_rows(spark):
     passage = "one two three four five six seven eight nine ten eleven"
     docs = spark.createDataFrame([(1, f"Start here {passage.upper()}! and then much more text follows after it, enough words to stay", 5),
