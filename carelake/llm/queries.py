@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, license_scan, line_quality, near_dedup, packing, page_text, personal_data, suffix_dedup, token_files, url_filter
+from carelake.llm import (decontamination, fill_in_middle, filter_audit, license_scan, line_quality, near_dedup, packing, page_text, personal_data,
+                          suffix_dedup, token_files, url_filter)
 from carelake.llm.tokens import tokenizer_file
 from carelake.session import new_work_folder
 
@@ -84,3 +85,16 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that start earlier."""
     found = suffix_dedup.remove_repeats(_table(spark, folder, "documents"), with_text=False)
     return found.select("doc_id", "n_bytes", "n_removed", (F.size("spans") / 2).cast("long").alias("n_spans"), "kept_sha256")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per language, in each of their 120 orders."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as digests of
+    the output and of the text restored from it."""
+    found = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.original(), 256).alias("restored_sha256"))
