@@ -46,13 +46,13 @@ SKETCH_BITS, LEAST_EQUAL_BITS = 256, 204
 PERMUTATIONS = np.random.Generator(np.random.PCG64(8)).integers(0, 1 << 63, BANDS * BAND_SIZE // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingles(texts: pa.Array, words_each: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, and those before each row bound."""
     data, offsets = buffers(texts)
     starts, ends, bounds = spans(NOT_SPACE[data], offsets)
     words, rows, sizes = hash_spans(LOWER[data], starts, ends), rows_of(bounds), np.diff(bounds)
-    at, hashes = hash_windows(words, bounds, SHINGLE_WORDS)
-    for size in range(1, SHINGLE_WORDS):
+    at, hashes = hash_windows(words, bounds, words_each)
+    for size in range(1, words_each):
         if (sizes == size).any():
             short, found = hash_windows(words, bounds, size)
             whole = sizes[rows[short]] == size
@@ -98,12 +98,12 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, f"key {kind}, print long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
 
 
-def similar(pairs: DataFrame, percent: int) -> DataFrame:
+def similar(pairs: DataFrame, percent: int, words_each: int = SHINGLE_WORDS) -> DataFrame:
     """Keep the pairs (``a``, ``b``, ``text_a``, ``text_b``) that are linked."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_blocks(batch, "text_a"):
-                (left, left_bounds), (right, right_bounds) = shingles(part.column("text_a")), shingles(part.column("text_b"))
+                (left, left_bounds), (right, right_bounds) = (shingles(part.column(c), words_each) for c in ("text_a", "text_b"))
                 left_rows, right_rows = rows_of(left_bounds), rows_of(right_bounds)
                 shared = np.isin(in_row(left, left_rows), in_row(right, right_rows), assume_unique=True)
                 common = np.bincount(left_rows[shared], minlength=part.num_rows)
