@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import (decontamination, fill_in_middle, filter_audit, license_scan, line_quality, near_dedup, packing, page_text, personal_data,
-                          suffix_dedup, token_files, url_filter)
+                          shingle_join, suffix_dedup, token_files, url_filter)
 from carelake.llm.tokens import tokenizer_file
 from carelake.session import new_work_folder
 
@@ -98,3 +98,8 @@ def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
     found = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                         F.sha2(fill_in_middle.original(), 256).alias("restored_sha256"))
+
+
+def similar_document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of documents linked by their four-word shingles."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"))

@@ -86,15 +86,19 @@ def prefixes(lists: DataFrame, percent: int) -> DataFrame:
              .union(lists.select("row", F.posexplode("far").alias("place", "shingle"), F.size("near").alias("before"))
                     .select("row", "shingle", F.col("place") + F.col("before"))))
     often = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    shared = every.join(often, "shingle").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "docs", "shingle"))).alias("shared"))
-    alone = F.size("near") - F.size(F.filter("shared", lambda s: s["place"] < 0))
-    placed = F.transform("shared", lambda s, k: F.struct(F.greatest(s["place"], F.col("alone") + k).alias("at"), s["docs"].alias("docs"), s["shingle"].alias("shingle")))
+    shared = every.join(often, "shingle").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "docs", "shingle"))).alias("shared"),
+                                                              F.count_if(F.col("place") < 0).alias("sampled"))
+    # Shingles that no other document has come first.
+    alone = F.col("near") - F.col("sampled")
+    placed = F.transform("shared", lambda s, k: F.struct(F.greatest(s["place"], alone + k).alias("at"), s["docs"].alias("docs"), s["shingle"].alias("shingle")))
+    rows = lists.select("row", "n", F.size("near").alias("near")).join(shared, "row").select("row", "n", placed.alias("shared"))
     single = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    within = lambda m: F.filter("shared", lambda s: s["at"] < F.col("single") + (m - 1))
-    cost = lambda m: F.aggregate(within(m), F.lit(0.0), lambda total, s: total + s["docs"] - 1) * (1 + COMPARISON / m)
-    best = F.array_min(F.array(*(F.when(F.col("single") + (m - 1) <= F.col("n"), F.struct(cost(m).alias("cost"), F.lit(m).alias("m"))) for m in MATCHES)))["m"]
-    return (lists.select("row", "n", "near").join(shared, "row").withColumn("alone", alone).withColumn("shared", placed)
-            .withColumn("single", single).withColumn("m", best).withColumn("prefix", within(F.col("m"))).where(F.size("prefix") > 0).select("row", "n", "m", "prefix"))
+    choices = []
+    for m in MATCHES:
+        prefix = F.filter("shared", lambda s, m=m: s["at"] < single + (m - 1))
+        cost = F.aggregate(prefix, F.lit(0.0), lambda total, s: total + s["docs"] - 1) * (1 + COMPARISON / m)
+        choices.append(F.when(single + (m - 1) <= F.col("n"), F.struct(cost.alias("cost"), F.lit(m).alias("m"), prefix.alias("prefix"))))
+    return rows.select("row", "n", F.array_min(F.array(*choices)).alias("best")).select("row", "n", "best.m", "best.prefix").where(F.size("prefix") > 0)
 
 
 def early_enough(a: str, b: str, percent: int) -> Column:
