@@ -93,12 +93,13 @@ def prefixes(lists: DataFrame, percent: int) -> DataFrame:
     placed = F.transform("shared", lambda s, k: F.struct(F.greatest(s["place"], alone + k).alias("at"), s["docs"].alias("docs"), s["shingle"].alias("shingle")))
     rows = lists.select("row", "n", F.size("near").alias("near")).join(shared, "row").select("row", "n", placed.alias("shared"))
     single = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    choices = []
-    for m in MATCHES:
-        prefix = F.filter("shared", lambda s, m=m: s["at"] < single + (m - 1))
+
+    def choice(m: int) -> Column:
+        prefix = F.filter("shared", lambda s: s["at"] < single + (m - 1))
         cost = F.aggregate(prefix, F.lit(0.0), lambda total, s: total + s["docs"] - 1) * (1 + COMPARISON / m)
-        choices.append(F.when(single + (m - 1) <= F.col("n"), F.struct(cost.alias("cost"), F.lit(m).alias("m"), prefix.alias("prefix"))))
-    return rows.select("row", "n", F.array_min(F.array(*choices)).alias("best")).select("row", "n", "best.m", "best.prefix").where(F.size("prefix") > 0)
+        return F.when(single + (m - 1) <= F.col("n"), F.struct(cost.alias("cost"), F.lit(m).alias("m"), prefix.alias("prefix")))
+
+    return rows.select("row", "n", F.array_min(F.array(*map(choice, MATCHES))).alias("best")).select("row", "n", "best.m", "best.prefix").where(F.size("prefix") > 0)
 
 
 def early_enough(a: str, b: str, percent: int) -> Column:
