@@ -11,7 +11,7 @@ match. Each document picks the ``m`` with the lowest estimated cost: a longer
 prefix meets more partners, but they have to agree on more before they are
 compared. A match also has to stand early enough for both documents' sizes.
 
-* First, shingles with a hash in the lowest quarter stand for all: they are
+* First, shingles with a hash in the lowest fifth stand for all: they are
   counted over all documents and ordered by that count. The few documents that
   have too few of them go on with their lowest other hashes.
 * Documents whose prefix reaches a shingle of ``COMMON`` documents or more leave
@@ -42,8 +42,8 @@ from carelake.session import new_work_folder
 
 SHINGLE_WORDS = 4
 SIMILARITY_PERCENT = 85
-# The part of all hashes that the first round looks at: one in 2^2.
-SAMPLE_BITS = 2
+# The first round looks at this part of all hashes, a little more than a prefix.
+SAMPLE = 0.2
 COMMON = 64
 MATCHES = 1, 2, 4, 8
 # Comparing two texts costs as much as reading this many rows of a shingle.
@@ -52,7 +52,7 @@ COMPARISON = 32
 RANGE = 1.04
 
 
-def shingle_lists(docs: DataFrame, percent: int, sample_bits: int) -> DataFrame:
+def shingle_lists(docs: DataFrame, percent: int, sample: float) -> DataFrame:
     """Per row: ``n`` (its shingles), two hashes of the set, ``near`` (the
     sampled shingles) and ``far`` (others in order, where the prefix needs them)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +62,7 @@ def shingle_lists(docs: DataFrame, percent: int, sample_bits: int) -> DataFrame:
                 sizes = np.diff(bounds)
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(h)]) for h in (hashes, mix(hashes + np.uint64(1)))]
                 same = [pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums]
-                sampled = hashes >> np.uint64(64 - sample_bits) == 0 if sample_bits else np.ones(len(hashes), bool)
+                sampled = hashes >> np.uint64(32) <= np.uint64(int(sample * 0xFFFFFFFF))
                 near_bounds = np.concatenate([[0], np.cumsum(sampled)])[bounds]
                 missing = np.minimum(sizes, sizes - -(-percent * sizes // 100) + MATCHES[-1]) - np.diff(near_bounds)
                 far = [np.zeros(0, np.uint64)] * len(sizes)
@@ -145,18 +145,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return spark.read.parquet(f"{folder}/{name}")
 
     plain = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
-    lists = stored(shingle_lists(plain, percent, SAMPLE_BITS).withColumn("row", F.monotonically_increasing_id()), "lists")
+    lists = stored(shingle_lists(plain, percent, SAMPLE).withColumn("row", F.monotonically_increasing_id()), "lists")
     # The first of several equal sets stands for them.
     sets = lists.where("n > 0").groupBy("set_a", "set_b").agg(F.min("row").alias("one"))
     own = stored(lists.select("row", "set_a", "set_b").join(sets, ["set_a", "set_b"]).select("row", "one"), "equal")
-    firsts = lists.join(own.where("row = one").select("row"), "row", "left_semi")
+    # Written first, so that Spark knows their size: small ones don't make the large side move.
+    repeats = stored(own.where("row != one").select("row"), "repeats")
 
-    found = stored(prefixes(firsts, percent), "prefixes")
-    wanted = lists.join(found.select("row"), "row", "left_semi").select("row", F.col("key").alias("own"), F.col("print").alias("own_print"))
+    found = stored(prefixes(lists.join(repeats, "row", "left_anti"), percent), "prefixes")
+    wanted = stored(lists.join(found.select("row"), "row", "left_semi").select("row", F.col("key").alias("own"), F.col("print").alias("own_print")), "wanted")
     texts = stored(plain.join(wanted, (F.col("print") == F.col("own_print")) & F.col("key").eqNullSafe(F.col("own")))
                    .select("row", "text").dropDuplicates(["row"]), "texts")
     costly = texts.join(found.where(F.exists("prefix", lambda s: s["docs"] >= COMMON)).select("row"), "row", "left_semi")
-    again = prefixes(shingle_lists(costly, percent, 0), percent)
+    again = prefixes(shingle_lists(costly, percent, 1), percent)
 
     flat = lambda df: df.select("row", "n", "m", F.explode("prefix").alias("s")).select("row", "n", "m", "s.at", "s.docs", "s.shingle")
     rows = stored(flat(found).where(F.col("docs") < COMMON).union(flat(again).withColumn("shingle", F.xxhash64("shingle"))).drop("docs"), "rows")
