@@ -63,7 +63,9 @@ gender_claim_ratio = _on_folder(patients.gender_claim_ratio)
 claim_reconciliation = _on_folder(operations.claim_reconciliation)
 stock_shortfall = _on_folder(operations.stock_shortfall)
 disease_outbreaks = _on_folder(operations.disease_outbreaks)
-research_extract = _on_folder(operations.research_extract)
+stock_at_treatment = _on_folder(operations.stock_at_treatment)
+stock_transfer_plan = _on_folder(operations.stock_transfer_plan)
+care_episodes = _on_folder(operations.care_episodes)
 treatment_forecast = _on_folder(operations.treatment_forecast)
 
 # Diseases
@@ -200,11 +202,11 @@ late_stock_rows = _on_folder(quality.late_stock_rows)
 late_stock_rows.kind = "check"
 
 
-def insert_ignore_plans(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the plans insert-ignore style, write the plan table and the
-    ignored rows, and return the plan table."""
+def insert_ignore_plans(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the plans insert-ignore style into the plan table under ``root`` (a
+    new folder unless given), write the ignored rows, and return the table."""
     t = CareTables.from_folder(spark, folder)
-    root = new_work_folder(spark, "insert_ignore_plans")
+    root = root or new_work_folder(spark, "insert_ignore_plans")
     existing = store.read_stored(spark, root, "insuranceplan") if store.table_exists(spark, root, "insuranceplan") else None
     table, ignored = changes.insert_ignore_plans(t, existing)
     store.write_table(table, root, "insuranceplan")
@@ -212,10 +214,11 @@ def insert_ignore_plans(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_stored(spark, root, "insuranceplan")
 
 
-def stock_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the stock feed into a stored stock snapshot and return it."""
+def stock_snapshot_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the stock feed into the stock snapshot under ``root`` (a new folder
+    unless given) and return it."""
     t = CareTables.from_folder(spark, folder)
-    root = new_work_folder(spark, "stock_snapshot_merge")
+    root = root or new_work_folder(spark, "stock_snapshot_merge")
     current = store.read_stored(spark, root, "stock") if store.table_exists(spark, root, "stock") else None
     store.write_table(changes.merge_stock(t.stock_update, current), root, "stock")
     return store.read_stored(spark, root, "stock").select("pharmacyID", "medicineID", "quantity", "discount")
@@ -228,9 +231,9 @@ clean_text_names.kind = "change"
 
 
 def inventory_change_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Append the stock changes of the feed to the change log under ``root`` (a
-    new folder unless given), write the new stock, and return the log. Rows
-    that an earlier run has logged add nothing."""
+    """Add the stock changes of the feed to the change log under ``root`` (a new
+    folder unless given), write the new stock, and return the log. However the
+    feed is split into runs, the log is that of one run over all of it."""
     t = CareTables.from_folder(spark, folder)
     root = root or new_work_folder(spark, "inventory_change_log")
     append_stock_changes(t, root)
@@ -238,14 +241,20 @@ def inventory_change_log(spark: SparkSession, folder: str, root: str | None = No
 
 
 def append_stock_changes(t: CareTables, root: str) -> None:
-    """Continue the change log and the stock stored under ``root``."""
-    feed, start, current = t.stock_update, 0, None
-    if store.table_exists(t.spark, root, "stock"):
-        current = store.read_stored(t.spark, root, "stock")
-        feed = changes.beyond_stock(feed, current)
-        start = store.read_stored(t.spark, root, "keeplog").agg(F.max("id"))
-    store.write_table(changes.inventory_change_log(feed, start), root, "keeplog", store.APPEND)
-    store.write_table(changes.merge_stock(t.stock_update, current), root, "stock")
+    """Continue the change log and the stock stored under ``root``.
+
+    What lasts is the table of stock rows, which each run extends in one
+    commit. Log and stock are written anew from it: a late row changes the
+    entries around it and the ids after it, and a run that stopped half-way is
+    completed by the next one.
+    """
+    new = t.stock_update.select(*changes.STOCK_KEY, "seq", "quantity", "discount").dropDuplicates([*changes.STOCK_KEY, "seq"])
+    if store.table_exists(t.spark, root, "stock_rows"):
+        new = new.join(store.read_stored(t.spark, root, "stock_rows"), [*changes.STOCK_KEY, "seq"], "left_anti")
+    store.write_table(new, root, "stock_rows", store.APPEND)
+    rows = store.read_stored(t.spark, root, "stock_rows")
+    store.write_table(changes.inventory_change_log(rows), root, "keeplog")
+    store.write_table(changes.merge_stock(rows), root, "stock")
 
 
 def residence_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,6 +272,12 @@ def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(spark, rows, "patient_summary", "patients")
 
 
+def research_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the treatments released for research and return them."""
+    rows = operations.research_extract(CareTables.from_folder(spark, folder))
+    return _write_and_read(spark, rows, "research_extract", "extract")
+
+
 def nightly_stock_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load the nights of stock deliveries not loaded yet into the lasting
     stock and change log under ``root`` (a new folder unless given), and

@@ -242,15 +242,6 @@ def stock_changes(feed: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
         "seq", *STOCK_KEY, (F.col("quantity") - F.col("prev_quantity")).cast("int").alias("quantity"))
 
 
-def beyond_stock(feed: DataFrame, stock: DataFrame) -> DataFrame:
-    """What a feed adds to a stored stock: rows above their pair's stored
-    ``seq``, and the stored row they follow."""
-    cols = [*STOCK_KEY, "quantity", "seq"]
-    held = stock.select(*STOCK_KEY, F.col("seq").alias("_seq"))
-    new = feed.select(*cols).join(held, STOCK_KEY, "left").where(F.col("_seq").isNull() | (F.col("seq") > F.col("_seq"))).select(*cols)
-    return new.unionByName(stock.select(*cols).join(new.select(*STOCK_KEY), STOCK_KEY, "left_semi"))
-
-
 def inventory_change_log(feed: DataFrame, start: int | DataFrame = 0) -> DataFrame:
     """The stock change log: id, medicineID, quantity (new minus old), ids
     consecutive in ``seq`` order after ``start``. The pharmacy is not

@@ -67,7 +67,9 @@ def load_nights(deliveries: DataFrame, root: str) -> None:
     # Stock already held comes before all of its pair's new rows.
     held = read_stock(spark, root).withColumns({"delivery_row": F.lit(None).cast("long"), "received_on": F.lit(None).cast("date")})
     before = Window.partitionBy(*PAIR).orderBy("received_on", "delivery_row").rowsBetween(Window.unboundedPreceding, -1)
-    rows = (new.select(DELIVERY.fieldNames()).unionByName(held).withColumn("stored", F.max(F.struct("seq", "quantity")).over(before))
+    # Of rows with the same seq the first one was stored, and later ones skipped.
+    first = [F.col("received_on").isNull().alias("held"), (-F.unix_date("received_on")).alias("day"), (-F.col("delivery_row")).alias("row")]
+    rows = (new.select(DELIVERY.fieldNames()).unionByName(held).withColumn("stored", F.max(F.struct("seq", *first, "quantity")).over(before))
             .where(F.col("received_on").isNotNull())
             .withColumn("kind", F.when(F.col("stored").isNull(), "opened").when(F.col("seq") > F.col("stored.seq"), "logged").otherwise("skipped")))
     entries = assign_sequence(rows.where("kind = 'logged'"), ["received_on", "delivery_row"], last_id).withColumn(

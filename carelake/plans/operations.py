@@ -1,5 +1,5 @@
-"""Operational reports: settling claims, patient overviews, stock, outbreaks,
-forecasts and extracts for research."""
+"""Operational reports: settling claims, patient overviews and episodes of
+care, stock, outbreaks, forecasts and extracts for research."""
 
 from __future__ import annotations
 
@@ -53,17 +53,29 @@ def patient_summary(t: CareTables) -> DataFrame:
                        total("claims"), total("balance"), total("prescriptions"), total("quantity"))
 
 
+def _prescribed(t: CareTables, year: int) -> DataFrame:
+    """Units of each medicine that each pharmacy prescribed in a year."""
+    lines = explode_lines(prescriptions_with_treatment(t, ["pharmacyID", "lines"], [], where=C.in_year("date", year)), ["pharmacyID"])
+    return (lines.where(F.col("pharmacyID").isNotNull() & F.col("medicineID").isNotNull())
+            .groupBy("pharmacyID", "medicineID").agg(F.sum("quantity").cast("long").alias("prescribed")))
+
+
+def _held(t: CareTables) -> DataFrame:
+    return t.current_stock().select("pharmacyID", "medicineID", F.coalesce("quantity", F.lit(0)).cast("long").alias("in_stock"))
+
+
+def _places(t: CareTables) -> DataFrame:
+    """The city and state of each pharmacy that has both."""
+    return (t.pharmacy.select("pharmacyID", "addressID").join(t.address.select("addressID", "city", "state"), "addressID")
+            .where(F.col("city").isNotNull() & F.col("state").isNotNull()).select("pharmacyID", "city", "state"))
+
+
 def stock_shortfall(t: CareTables, year: int = 2022) -> DataFrame:
     """Medicines that pharmacies prescribed in a year beyond their current
     stock, with what the other pharmacies of the same city hold."""
-    lines = explode_lines(prescriptions_with_treatment(t, ["pharmacyID", "lines"], [], where=C.in_year("date", year)), ["pharmacyID"])
-    prescribed = (lines.where(F.col("pharmacyID").isNotNull() & F.col("medicineID").isNotNull())
-                  .groupBy("pharmacyID", "medicineID").agg(F.sum("quantity").cast("long").alias("prescribed")))
-    held = t.current_stock().select("pharmacyID", "medicineID", F.coalesce("quantity", F.lit(0)).cast("long").alias("in_stock"))
-    short = (prescribed.join(held, ["pharmacyID", "medicineID"], "left").withColumn("in_stock", F.coalesce("in_stock", F.lit(0)))
+    held, places = _held(t), _places(t)
+    short = (_prescribed(t, year).join(held, ["pharmacyID", "medicineID"], "left").withColumn("in_stock", F.coalesce("in_stock", F.lit(0)))
              .where(F.col("prescribed") > F.col("in_stock")))
-    places = (t.pharmacy.select("pharmacyID", "addressID").join(t.address.select("addressID", "city", "state"), "addressID")
-              .where(F.col("city").isNotNull() & F.col("state").isNotNull()).select("pharmacyID", "city", "state"))
     in_city = held.join(places, "pharmacyID").groupBy("medicineID", "city", "state").agg(F.sum("in_stock").alias("_city"))
     others = F.coalesce("_city", F.lit(0)) - F.when(F.col("_city").isNotNull(), F.col("in_stock")).otherwise(0)
     return (short.join(places, "pharmacyID", "left").join(in_city, ["medicineID", "city", "state"], "left")
@@ -71,6 +83,77 @@ def stock_shortfall(t: CareTables, year: int = 2022) -> DataFrame:
                     F.when(F.col("city").isNotNull(), others).cast("long").alias("nearby")))
 
 
+def stock_transfer_plan(t: CareTables, year: int = 2022) -> DataFrame:
+    """Who sends how much of a medicine to whom within a city, so that the
+    year's shortages are met from what other pharmacies can spare.
+
+    Needed and spare units of a medicine in a city are laid out on one line
+    each, by pharmacy. Where the lines are cut by the end of any pharmacy's
+    units, every piece has one sender and one receiver: those whose units end
+    there or next. So a city costs one sort of its pharmacies, not a comparison
+    of all senders with all receivers.
+    """
+    lacking = F.coalesce("prescribed", F.lit(0)) - F.coalesce("in_stock", F.lit(0))
+    units = (_prescribed(t, year).join(_held(t), ["pharmacyID", "medicineID"], "full").withColumn("lacking", lacking).where("lacking != 0")
+             .join(_places(t), "pharmacyID").withColumn("needs", F.col("lacking") > 0))
+    market = ["city", "state", "medicineID"]
+    own_line = Window.partitionBy(*market, "needs").orderBy("pharmacyID")
+    ends = units.withColumn("end", F.sum(F.abs("lacking")).over(own_line))
+    cuts = Window.partitionBy(*market).orderBy("end")
+    here_or_next = cuts.rangeBetween(0, Window.unboundedFollowing)
+    pieces = ends.select(
+        "medicineID", F.min(F.when(~F.col("needs"), F.col("pharmacyID"))).over(here_or_next).alias("from_pharmacyID"),
+        F.min(F.when(F.col("needs"), F.col("pharmacyID"))).over(here_or_next).alias("to_pharmacyID"),
+        (F.col("end") - F.coalesce(F.max("end").over(cuts.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("units"))
+    # Two lines cut at the same place give the same piece twice.
+    return (pieces.where(F.col("from_pharmacyID").isNotNull() & F.col("to_pharmacyID").isNotNull()).distinct()
+            .select("from_pharmacyID", "to_pharmacyID", "medicineID", "units"))
+
+
+def stock_at_treatment(t: CareTables) -> DataFrame:
+    """Every prescribed medicine with the stock its pharmacy last reported up to
+    the day of the treatment.
+
+    Reports are first reduced to the highest ``seq`` of each day and questions
+    to one for each day, so even the busiest pharmacy's medicine has two rows a
+    day to put in order, however often it is prescribed.
+    """
+    lines = (explode_lines(t.prescriptions("pharmacyID", "treatmentID", "lines"), ["pharmacyID", "treatmentID"]).where(F.col("medicineID").isNotNull())
+             .groupBy("prescriptionID", "medicineID", "pharmacyID", "treatmentID").agg(F.sum("quantity").cast("long").alias("quantity"))
+             .join(t.treatments("date"), "treatmentID", "left").drop("treatmentID"))
+    pair = ["pharmacyID", "medicineID"]
+    reported = (t.stock_update.where(F.col("updated_at").isNotNull()).groupBy(*pair, F.to_date("updated_at").alias("date"))
+                .agg(F.max(F.struct("seq", "quantity", "updated_at")).alias("report"), F.lit(False).alias("asked")))
+    asked = (lines.select(*pair, "date").where(F.col("date").isNotNull() & F.col("pharmacyID").isNotNull()).distinct()
+             .select(*pair, "date", F.lit(None).cast(reported.schema["report"].dataType).alias("report"), F.lit(True).alias("asked")))
+    so_far = Window.partitionBy(*pair).orderBy("date").rangeBetween(Window.unboundedPreceding, 0)
+    known = reported.union(asked).withColumn("last", F.max("report").over(so_far)).where("asked").select(*pair, "date", "last")
+    return lines.join(known, [*pair, "date"], "left").select(
+        "prescriptionID", "medicineID", "pharmacyID", "date", "quantity", F.col("last.quantity").cast("long").alias("in_stock"),
+        F.col("last.updated_at").cast("timestamp_ntz").alias("reported_at"))
+
+
+def care_episodes(t: CareTables, gap_days: int = 30) -> DataFrame:
+    """Each patient's treatments in episodes: one belongs to the episode of the
+    treatment before it if it is at most ``gap_days`` days later.
+
+    Episodes are found on the distinct days of a patient, so a patient with
+    very many treatments has no more rows in order than there are days.
+    """
+    treated = t.treatments("patientID", "date", "diseaseID", "claimID", where=F.col("patientID").isNotNull() & F.col("date").isNotNull())
+    in_order = Window.partitionBy("patientID").orderBy("date")
+    opens = F.coalesce(F.date_diff("date", F.lag("date").over(in_order)) > gap_days, F.lit(True))
+    days = (treated.select("patientID", "date").distinct().withColumn("opened", F.when(opens, F.col("date")))
+            .withColumn("first_date", F.max("opened").over(in_order)).drop("opened"))
+    placed = treated.join(days, ["patientID", "date"])
+    episode = ["patientID", "first_date"]
+    rows = (placed.groupBy(*episode, "diseaseID").agg(F.max("date").alias("last"), F.count(F.lit(1)).alias("n"))
+            .groupBy(*episode).agg(F.max("last").alias("last_date"), F.sum("n").alias("treatments"), F.count("diseaseID").alias("diseases")))
+    claimed = (placed.where(F.col("claimID").isNotNull()).select(*episode, "claimID").distinct().join(t.claims("balance"), "claimID")
+               .groupBy(*episode).agg(F.count(F.lit(1)).alias("claims"), F.sum("balance").alias("balance")))
+    return rows.join(claimed, episode, "left").na.fill(0, ["claims", "balance"]).select(*episode, "last_date", "treatments", "diseases", "claims", "balance")
+
+
 def _month(date: Column) -> Column:
     """Months since year 0."""
     return F.year(date) * 12 + F.month(date) - 1

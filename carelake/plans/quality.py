@@ -12,27 +12,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelake.operators.ordering import max_before
-from carelake.sources.schemas import FACT_KEYS, PRIMARY_KEYS
+from carelake.sources.schemas import FACT_KEYS, MAX_LENGTHS, NOT_NULL_COLUMNS, PRIMARY_KEYS
 from carelake.sources.tables import FILE_ORDER, CareTables
 
-# Columns declared NOT NULL besides the primary keys.
-NOT_NULL_COLUMNS = {
-    "disease": ("diseaseName", "description"),
-    "pharmacy": ("pharmacyName", "phone", "addressID"),
-}
-
-# Declared maximum lengths in characters (VARCHAR sizes).
-MAX_LENGTHS = {
-    "address": {"address1": 200, "city": 100, "state": 20},
-    "person": {"personName": 22},
-    "disease": {"diseaseName": 100, "description": 1000},
-    "pharmacy": {"pharmacyName": 33},
-    "insurancecompany": {"companyName": 100},
-    "insuranceplan": {"uin": 25, "planName": 100},
-}
-
 CONSTRAINED_TABLES = ("address", "person", "patient", "disease", "pharmacy",
                       "insurancecompany", "insuranceplan", "medicine")
 
@@ -118,7 +103,9 @@ def repeated_keys(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     copies conflict when their smallest and largest hash differ.
     """
     key = list(key)
-    whole = F.xxhash64(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
+    # A hash skips nulls, so they are marked; those inside lists are written out.
+    values = [F.to_json(c, {"ignoreNullFields": "false"}) if isinstance(df.schema[c].dataType, T.ArrayType) else F.col(c) for c in df.columns]
+    whole = F.xxhash64(*values, *(F.isnull(c) for c in df.columns))
     text_key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key])
     return (df.select(*key, whole.alias("_row")).groupBy(*key)
             .agg(F.count(F.lit(1)).alias("copies"), F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))

@@ -36,15 +36,19 @@ _INSERT = r"(?i)^\s*INSERT\s+(?:IGNORE\s+)?INTO\s+`?(\w+)`?\s*(?:\(([^)]*)\))?\s
 _VALUE = r"(?:^|,)\s*('(?:[^']++|'')*+'|[^,']*?)\s*(?=,|$)"
 
 
-def _dump_lines(spark: SparkSession, path: str) -> DataFrame:
+def dump_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its place in the dump and, if it is an INSERT statement,
+    the table, columns and raw values it names."""
     return spark.read.text(path).select(
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("line")).alias("place"),
         F.col("value").alias("line"),
         F.lower(F.regexp_extract("value", _INSERT, 1)).alias("table"),
         F.lower(F.regexp_replace(F.regexp_extract("value", _INSERT, 2), r"[`\s]", "")).alias("columns"),
         F.regexp_extract_all(F.regexp_extract("value", _INSERT, 3), F.lit(_VALUE), F.lit(1)).alias("values"))
 
 
-def _read_values(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def read_values(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Add ``row`` (the typed values by column name) and ``whole``, which is
     false when a value is missing, left over or not of its column's type."""
     declared = ",".join(schema.fieldNames()).lower()
@@ -57,7 +61,7 @@ def _read_values(lines: DataFrame, schema: T.StructType) -> DataFrame:
         fields.append(value.alias(field.name))
         sound = sound & (F.array_position("names", field.name.lower()) > 0) & (value.isNotNull() | text.isNull())
     return (lines.withColumn("names", names)
-            .select("line", F.struct(*fields).alias("row"), F.coalesce(sound, F.lit(False)).alias("whole")))
+            .select(*lines.columns, F.struct(*fields).alias("row"), F.coalesce(sound, F.lit(False)).alias("whole")))
 
 
 def _unquoted(raw: F.Column) -> F.Column:
@@ -76,15 +80,15 @@ def load_insert_dump(spark: SparkSession, path: str, table: str, schema: T.Struc
     types (a zip written 01234 reads as 1234). Lines with a missing or bad
     value give no row (see ``unparsed_dump_lines``); nor do DDL and blank lines.
     """
-    lines = _dump_lines(spark, path).where(F.col("table") == table.lower())
-    return _read_values(lines, schema).where("whole").select("row.*")
+    lines = dump_lines(spark, path).where(F.col("table") == table.lower())
+    return read_values(lines, schema).where("whole").select("row.*")
 
 
 def unparsed_dump_lines(spark: SparkSession, path: str, schemas: Mapping[str, T.StructType]) -> DataFrame:
     """INSERT lines from which no row is read: those that are not one whole
     statement, and for the given tables those with a missing or bad value."""
-    lines = _dump_lines(spark, path)
+    lines = dump_lines(spark, path)
     bad = lines.where(F.upper(F.ltrim("line")).startswith("INSERT") & (F.col("table") == "")).select("line")
     for table, schema in schemas.items():
-        bad = bad.union(_read_values(lines.where(F.col("table") == table.lower()), schema).where("not whole").select("line"))
+        bad = bad.union(read_values(lines.where(F.col("table") == table.lower()), schema).where("not whole").select("line"))
     return bad

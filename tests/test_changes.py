@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from carelake.jobs import append_stock_changes
+from carelake.jobs import append_stock_changes, research_extract
 from carelake.operators.sequence import assign_sequence
 from carelake.plans import changes, quality
 from carelake.sources import loaders, store
@@ -192,9 +192,33 @@ def test_update_rows_returns_images(spark):
     assert as_set(images) == [(2, 6, 16, "b", "z")]
 
 
-def test_a_second_run_logs_only_what_is_new(spark, tmp_path):
+def test_the_log_is_the_same_however_the_feed_is_split(spark, tmp_path):
     first = [(1, 5, 700, 0, 1, None), (1, 5, 900, 0, 3, None), (2, 6, 10, 0, 2, None)]
     later = [(1, 5, 800, 0, 2, None), (1, 5, 850, 0, 6, None), (2, 6, 15, 0, 5, None), (3, 7, 1, 0, 7, None), (3, 7, 4, 0, 8, None)]
-    for rows in (first, first, first + later, first + later):
-        append_stock_changes(tables(spark, stock_update=rows), str(tmp_path))
-    assert as_set(store.read_stored(spark, str(tmp_path), "keeplog")) == [(1, 5, 200), (2, 6, 5), (3, 5, -50), (4, 7, 3)]
+    for name, runs in (("split", (first, first, later, first + later)), ("whole", (first + later,))):
+        for rows in runs:
+            append_stock_changes(tables(spark, stock_update=rows), f"{tmp_path}/{name}")
+        # The second row of the first pair came late, between 700 and 900.
+        assert as_set(store.read_stored(spark, f"{tmp_path}/{name}", "keeplog")) == [(1, 5, 100), (2, 5, 100), (3, 6, 5), (4, 5, -50), (5, 7, 3)]
+        assert as_set(store.read_stored(spark, f"{tmp_path}/{name}", "stock"), "pharmacyID", "quantity") == [(1, 850), (2, 15), (3, 4)]
+
+
+def test_a_run_that_stopped_half_way_is_completed(spark, tmp_path):
+    rows = [(1, 5, 700, 0, 1, None), (1, 5, 900, 0, 3, None)]
+    store.write_table(spark.createDataFrame([r[:5] for r in rows], "pharmacyID long, medicineID long, quantity int, discount int, seq long"), str(tmp_path), "stock_rows")
+    append_stock_changes(tables(spark, stock_update=rows), str(tmp_path))
+    assert as_set(store.read_stored(spark, str(tmp_path), "keeplog")) == [(1, 5, 200)]
+
+
+def test_copies_conflict_in_any_column(spark):
+    noon = dt.datetime(2022, 1, 1, 12)
+    t = tables(spark, stock_update=[(1, 1, 1, 0, 1, noon), (1, 1, 1, 0, 1, noon + dt.timedelta(microseconds=1)), (1, 2, None, 5, 2, noon), (1, 2, 5, None, 2, noon),
+                                    (1, 3, None, 5, 3, noon), (1, 3, None, 5, 3, noon)],
+               prescription=[(1, 1, 1, [(None, 1)]), (1, 1, 1, [(1, None)]), (2, 1, 1, None), (2, 1, 1, [])])
+    assert as_set(quality.duplicate_deliveries(t), "table", "key", "conflicting") == [
+        ("prescription", "1", True), ("prescription", "2", True), ("stock_update", "1|1|1", True), ("stock_update", "1|2|2", True), ("stock_update", "1|3|3", False)]
+
+
+def test_the_research_extract_is_written(spark, data_dir):
+    rows = research_extract(spark, f"{data_dir}/sf0.001")
+    assert rows.count() > 0 and all("/research_extract/" in f for f in rows.inputFiles())

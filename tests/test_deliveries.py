@@ -31,7 +31,7 @@ def test_nights_singly_together_and_again(spark, tmp_path):
     for i in range(120):
         rows.append((i, D(2022, 1, 1 + i // 20), rng.randint(1, 3), rng.randint(1, 3), rng.choice([None, 0, 5, 9, 20]), 0, rng.randint(1, 80) * 1000 + i))
         if rng.random() < 0.1:
-            rows.append((1000 + i, *rows[-1][1:]))
+            rows.append((1000 + i, *rows[-1][1:4], 99, *rows[-1][5:]))  # the same seq with another quantity
     table = spark.createDataFrame(rows, d.DELIVERY).repartition(3)
     stock, log, nights = expected(rows)
     for name, ends in (("together", [9]), ("singly", [1, 2, 2, 3, 4, 5, 6, 6])):

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from carelake.plans import operations
@@ -56,3 +60,75 @@ def test_forecast_beats_last_years_months_and_ignores_the_year_itself(spark, dat
     assert sorted((r.diseaseID, r.month) for r in rows) == sorted((d, m) for d in known for m in range(1, 13))
     before = CareTables.from_frames(spark, treatment=t.treatment.where("date < '2022-01-01'"))
     assert {(r.diseaseID, r.month): r.forecast for r in operations.treatment_forecast(before).collect()} == {(r.diseaseID, r.month): r.forecast for r in rows}
+
+
+def test_stock_last_reported_before_the_treatment(spark):
+    rng = random.Random(4)
+    day = lambda: D(2022, 3, rng.randint(1, 28))
+    stock = [(rng.randint(1, 2), rng.randint(1, 3), rng.choice([None, 5, 20]), 0, seq, None if rng.random() < 0.1 else dt.datetime.combine(day(), dt.time(rng.randint(0, 23), 59)))
+             for seq in rng.sample(range(500), 40)]
+    treatments = [(i, None if i == 3 else day(), 1, 1, None) for i in range(20)]
+    prescriptions = [(i, rng.choice([1, 2, 3, None]), rng.randrange(22), [(rng.randint(1, 3), rng.choice([None, 4])) for _ in range(3)] + [(None, 1)]) for i in range(60)]
+    t = tables(spark, stock_update=stock + stock[:5], treatment=treatments + treatments[:2], prescription=prescriptions + prescriptions[:3])
+    expected = []
+    for pid, pharmacy, treatment, lines in prescriptions:
+        date = treatments[treatment][1] if treatment < 20 else None
+        quantity = defaultdict(list)
+        for medicine, q in lines[:3]:
+            quantity[medicine].append(q)
+        for medicine, qs in quantity.items():
+            known = [r for r in stock if r[:2] == (pharmacy, medicine) and r[5] and date and r[5].date() <= date]
+            last = max(known, key=lambda r: r[4], default=None)
+            expected.append((pid, medicine, pharmacy, date, sum(q or 0 for q in qs) if any(qs) else None, last and last[2], last and last[5]))
+    got = operations.stock_at_treatment(t).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
+def test_surplus_goes_to_shortages_in_the_city(spark):
+    rng = random.Random(8)
+    cities = [("C", "AL"), ("C", "AZ"), ("D", None)]
+    pharmacies = [(i, f"p{i}", 1, rng.randint(1, 3)) for i in range(1, 25)]
+    stock = [(p, m, rng.choice([None, 0, 5, 30]), 0, 10 * p + m, None) for p in range(1, 25) for m in (1, 2) if rng.random() < 0.8]
+    wanted = [(100 * p + m, p, 9, [(m, rng.choice([None, 2, 5, 30]))]) for p in range(1, 25) for m in (1, 2) if rng.random() < 0.7]
+    # Pharmacies 31 and 32 spare 5 and 10, 33 and 34 need 3 and 8.
+    pharmacies += [(i, f"q{i}", 1, 4) for i in range(31, 35)]
+    stock += [(31, 7, 5, 0, 1, None), (32, 7, 10, 0, 2, None)]
+    wanted += [(1, 33, 9, [(7, 3)]), (2, 34, 9, [(7, 8)])]
+    t = tables(spark, address=[(i, None, *c, None) for i, c in enumerate([*cities, ("E", "AL")], 1)], pharmacy=pharmacies, stock_update=stock,
+               treatment=[(9, D(2022, 1, 1), 1, 1, None)], prescription=wanted)
+    balance = defaultdict(int)
+    for p, m, q, *_ in stock:
+        balance[p, m] += q or 0
+    for _, p, _, [(m, q)] in wanted:
+        balance[p, m] -= q or 0
+    expected = defaultdict(int)
+    for place in (1, 2, 4):
+        own = {p for p, _, _, a in pharmacies if a == place}
+        for m in (1, 2, 7):
+            spare = [p for p in sorted(own) for _ in range(balance[p, m])]
+            needed = [p for p in sorted(own) for _ in range(-balance[p, m])]
+            for pair in zip(spare, needed):
+                expected[(*pair, m)] += 1
+    assert as_set(operations.stock_transfer_plan(t)) == sorted((*k, n) for k, n in expected.items())
+    assert {(31, 33, 7): 3, (31, 34, 7): 2, (32, 34, 7): 6}.items() <= expected.items()
+
+
+def test_treatments_close_together_form_an_episode(spark):
+    rng = random.Random(9)
+    start = D(2021, 1, 1)
+    rows = [(i, start + dt.timedelta(rng.randint(0, 700)), rng.randint(1, 4), rng.choice([None, 1, 2, 3]), rng.choice([None, *range(12)])) for i in range(150)]
+    rows += [(200 + i, start + dt.timedelta(d), 9, 1, None) for i, d in enumerate((0, 30, 60, 91))] + [(300, None, 1, 1, 1), (301, start, None, 1, 1)]
+    claims = [(c, rng.choice([None, 10, 20]), "U") for c in range(9)]
+    t = tables(spark, treatment=rows + rows[:9], claim=claims + claims[:2])
+    balance, expected = {c: b for c, b, _ in claims}, []
+    for patient in (1, 2, 3, 4, 9):
+        episodes = []
+        for row in sorted((r for r in rows if r[2] == patient and r[1]), key=lambda r: r[1]):
+            if not episodes or (row[1] - episodes[-1][-1][1]).days > 30:
+                episodes.append([])
+            episodes[-1].append(row)
+        for e in episodes:
+            known = {r[4] for r in e} & balance.keys()
+            expected.append((patient, e[0][1], e[-1][1], len(e), len({r[3] for r in e} - {None}), len(known), sum(balance[c] or 0 for c in known)))
+    assert as_set(operations.care_episodes(t)) == sorted(expected)
+    assert [e[3] for e in expected if e[0] == 9] == [3, 1]
