@@ -96,7 +96,9 @@ def prefixes(lists: DataFrame, percent: int) -> DataFrame:
 
     def choice(m: int) -> Column:
         prefix = F.filter("shared", lambda s: s["at"] < single + (m - 1))
-        cost = F.aggregate(prefix, F.lit(0.0), lambda total, s: total + s["docs"] - 1) * (1 + COMPARISON / m)
+        # Partners of the same size are met only by shingles this early.
+        early = F.filter("shared", lambda s: s["at"] < F.col("n") * (100 - percent) / (100 + percent) + m)
+        cost = F.aggregate(early, F.lit(0.0), lambda total, s: total + s["docs"] - 1) * (1 + COMPARISON / m)
         return F.when(single + (m - 1) <= F.col("n"), F.struct(cost.alias("cost"), F.lit(m).alias("m"), prefix.alias("prefix")))
 
     return rows.select("row", "n", F.array_min(F.array(*map(choice, MATCHES))).alias("best")).select("row", "n", "best.m", "best.prefix").where(F.size("prefix") > 0)
