@@ -13,8 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans import (changes, deliveries, diseases, geography, insurance, medicines, operations, patients, pharmacies,
-                            quality, refresh, rollups)
+from carelake.plans import (baskets, changes, deliveries, diseases, geography, increments, insurance, medicines, operations, patients,
+                            pharmacies, quality, refresh, rollups)
 from carelake.session import new_work_folder
 from carelake.sources import store
 from carelake.sources.tables import CareTables, read_table
@@ -287,6 +287,26 @@ def nightly_stock_load(spark: SparkSession, folder: str, root: str | None = None
     return deliveries.read_nights(spark, root)
 
 
+def report_increments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Count the treatments not counted yet into the monthly cases under
+    ``root`` (a new folder unless given), and return these."""
+    root = root or new_work_folder(spark, "report_increments")
+    increments.load_cases(CareTables.from_folder(spark, folder), root)
+    return increments.read_cases(spark, root)
+
+
+def balance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the daily summaries of claim balances and return each plan's
+    spread per year, read from them."""
+    daily = increments.balance_summaries(CareTables.from_folder(spark, folder))
+    return increments.balance_quantiles(_write_and_read(spark, daily, "balance_quantiles", "daily_balances"))
+
+
+def medicine_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Medicines that are often prescribed together."""
+    return baskets.medicine_baskets(CareTables.from_folder(spark, folder))
+
+
 def claims_join(spark: SparkSession, folder: str) -> DataFrame:
     """Write the claimed-treatment table and return it."""
     joined = refresh.claims_join(CareTables.from_folder(spark, folder))
