@@ -30,3 +30,14 @@ def medicine_baskets(t: CareTables, one_in: int = 5000, min_baskets: int = 3) ->
     confidence = F.col("prescriptions") / F.col("others_freq")
     return rows.join(held, "others").join(single, "medicineID").select(
         "others", "medicineID", "prescriptions", confidence.alias("confidence"), (confidence * total / F.col("own_freq")).alias("lift"))
+
+
+# Sets of two and three medicines; larger ones would each need a join of their own.
+SMALL_BASKETS_SQL = """
+WITH b AS (SELECT DISTINCT prescriptionID, m FROM (SELECT prescriptionID, unnest(lines).medicineID AS m FROM prescription) WHERE m IS NOT NULL),
+s AS (SELECT CAST(a.m AS VARCHAR) || '|' || b.m AS items, count(*) AS n FROM b a JOIN b ON a.prescriptionID = b.prescriptionID AND a.m < b.m GROUP BY ALL
+      UNION ALL
+      SELECT CAST(a.m AS VARCHAR) || '|' || b.m || '|' || c.m, count(*)
+      FROM b a JOIN b ON a.prescriptionID = b.prescriptionID AND a.m < b.m JOIN b c ON c.prescriptionID = b.prescriptionID AND b.m < c.m GROUP BY ALL)
+SELECT items, n FROM s WHERE n >= 3 AND n * 5000 >= (SELECT count(DISTINCT prescriptionID) FROM b)
+"""

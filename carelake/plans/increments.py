@@ -61,6 +61,14 @@ def load_cases(t: CareTables, root: str) -> None:
     store.write_table(totals.union(by_patient.where("patients = 1").select(totals.columns)), root, CASES, store.APPEND)
 
 
+REPORT_INCREMENTS_SQL = """
+SELECT a.state, t.diseaseID, CAST(date_trunc('month', t.date) AS DATE) AS month, count(*) AS treatments, count(DISTINCT t.patientID) AS patients,
+       count(t.claimID) AS claimed, max(t.treatmentID) AS last_treatmentID
+FROM (SELECT DISTINCT * FROM treatment) t JOIN person p ON p.personID = t.patientID JOIN address a USING (addressID)
+WHERE t.date IS NOT NULL AND t.diseaseID IS NOT NULL AND a.state IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def balance_summaries(t: CareTables) -> DataFrame:
     """Per plan and day: treatments with a claim, and sketches of their patients
     and balances."""

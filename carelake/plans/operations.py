@@ -110,6 +110,21 @@ def stock_transfer_plan(t: CareTables, year: int = 2022) -> DataFrame:
             .select("from_pharmacyID", "to_pharmacyID", "medicineID", "units"))
 
 
+STOCK_TRANSFER_PLAN_SQL = """
+WITH tr AS (SELECT DISTINCT treatmentID FROM treatment WHERE year(date) = 2022),
+l AS (SELECT pharmacyID, treatmentID, unnest(lines).medicineID AS medicineID, unnest(lines).quantity AS q FROM (SELECT DISTINCT * FROM prescription)),
+p AS (SELECT pharmacyID, medicineID, sum(q) AS prescribed FROM l WHERE treatmentID IN (FROM tr) AND medicineID IS NOT NULL GROUP BY ALL),
+h AS (SELECT pharmacyID, medicineID, quantity AS held FROM stock_update QUALIFY row_number() OVER (PARTITION BY pharmacyID, medicineID ORDER BY seq DESC) = 1),
+b AS (SELECT pharmacyID, medicineID, coalesce(prescribed, 0) - coalesce(held, 0) AS lacking, city, state
+      FROM p FULL JOIN h USING (pharmacyID, medicineID) JOIN pharmacy USING (pharmacyID) JOIN address USING (addressID) WHERE city IS NOT NULL AND state IS NOT NULL),
+u AS (SELECT *, sum(abs(lacking)) OVER (PARTITION BY city, state, medicineID, lacking > 0 ORDER BY pharmacyID) AS e FROM b WHERE lacking <> 0)
+SELECT s.pharmacyID AS from_pharmacyID, n.pharmacyID AS to_pharmacyID, s.medicineID,
+       CAST(least(s.e, n.e) - greatest(s.e + s.lacking, n.e - n.lacking) AS BIGINT) AS units
+FROM u s JOIN u n ON s.city = n.city AND s.state = n.state AND s.medicineID = n.medicineID AND s.lacking < 0 AND n.lacking > 0
+WHERE least(s.e, n.e) > greatest(s.e + s.lacking, n.e - n.lacking)
+"""
+
+
 def stock_at_treatment(t: CareTables) -> DataFrame:
     """Every prescribed medicine with the stock its pharmacy last reported up to
     the day of the treatment.
@@ -133,6 +148,16 @@ def stock_at_treatment(t: CareTables) -> DataFrame:
         F.col("last.updated_at").cast("timestamp_ntz").alias("reported_at"))
 
 
+STOCK_AT_TREATMENT_SQL = """
+WITH l AS (SELECT prescriptionID, pharmacyID, treatmentID, unnest(lines).medicineID AS medicineID, unnest(lines).quantity AS q FROM (SELECT DISTINCT * FROM prescription)),
+d AS (SELECT prescriptionID, medicineID, pharmacyID, treatmentID, CAST(sum(q) AS BIGINT) AS quantity FROM l WHERE medicineID IS NOT NULL GROUP BY ALL),
+r AS (SELECT d.*, t.date FROM d LEFT JOIN (SELECT DISTINCT treatmentID, date FROM treatment) t USING (treatmentID)),
+a AS (SELECT r.prescriptionID, r.medicineID, r.pharmacyID, r.date, r.quantity, arg_max({'quantity': s.quantity, 'at': s.updated_at}, s.seq) AS x
+      FROM r LEFT JOIN stock_update s ON s.pharmacyID = r.pharmacyID AND s.medicineID = r.medicineID AND CAST(s.updated_at AS DATE) <= r.date GROUP BY ALL)
+SELECT prescriptionID, medicineID, pharmacyID, date, quantity, CAST(x.quantity AS BIGINT) AS in_stock, x.at AS reported_at FROM a
+"""
+
+
 def care_episodes(t: CareTables, gap_days: int = 30) -> DataFrame:
     """Each patient's treatments in episodes: one belongs to the episode of the
     treatment before it if it is at most ``gap_days`` days later.
@@ -154,6 +179,18 @@ def care_episodes(t: CareTables, gap_days: int = 30) -> DataFrame:
     return rows.join(claimed, episode, "left").na.fill(0, ["claims", "balance"]).select(*episode, "last_date", "treatments", "diseases", "claims", "balance")
 
 
+CARE_EPISODES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM treatment WHERE date IS NOT NULL AND patientID IS NOT NULL),
+o AS (SELECT *, lag(date) OVER (PARTITION BY patientID ORDER BY date) AS before FROM t),
+n AS (SELECT *, sum(CASE WHEN before IS NULL OR date - before > 30 THEN 1 ELSE 0 END) OVER (PARTITION BY patientID ORDER BY date) AS episode FROM o),
+e AS (SELECT patientID, episode, min(date) AS first_date, max(date) AS last_date, count(*) AS treatments, count(DISTINCT diseaseID) AS diseases FROM n GROUP BY ALL),
+c AS (SELECT patientID, episode, count(*) AS claims, sum(balance) AS balance
+      FROM (SELECT DISTINCT patientID, episode, claimID FROM n) JOIN (SELECT DISTINCT * FROM claim) USING (claimID) GROUP BY ALL)
+SELECT patientID, first_date, last_date, treatments, diseases, coalesce(claims, 0) AS claims, CAST(coalesce(balance, 0) AS BIGINT) AS balance
+FROM e LEFT JOIN c USING (patientID, episode)
+"""
+
+
 def _month(date: Column) -> Column:
     """Months since year 0."""
     return F.year(date) * 12 + F.month(date) - 1

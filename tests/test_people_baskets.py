@@ -9,9 +9,11 @@ from itertools import combinations
 
 import pytest
 
-from carelake.plans.baskets import medicine_baskets
+from carelake.plans.baskets import SMALL_BASKETS_SQL, medicine_baskets
 from carelake.plans.people import duplicate_people
 from carelake.sources.schemas import PERSON
+from carelake.sources.tables import CareTables
+from tests.compare import duckdb_rows
 from tests.helpers import as_set, tables
 
 
@@ -56,3 +58,14 @@ def test_sets_of_medicines(spark):
     got = medicine_baskets(tables(spark, prescription=prescriptions + prescriptions[:9]), one_in=12).collect()
     assert len(got) == len(expected) and {(r.others, r.medicineID): (r.prescriptions, pytest.approx(r.confidence), pytest.approx(r.lift)) for r in got} == expected
     assert medicine_baskets(tables(spark)).collect() == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_small_sets_in_stored_prescriptions(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    found = {}
+    for r in medicine_baskets(CareTables.from_folder(spark, folder)).collect():
+        items = sorted([*map(int, r.others.split("|")), r.medicineID])
+        if len(items) < 4:
+            found["|".join(map(str, items))] = r.prescriptions
+    assert found == dict(duckdb_rows(folder, SMALL_BASKETS_SQL)[1])
