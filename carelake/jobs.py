@@ -66,6 +66,7 @@ disease_outbreaks = _on_folder(operations.disease_outbreaks)
 stock_at_treatment = _on_folder(operations.stock_at_treatment)
 stock_transfer_plan = _on_folder(operations.stock_transfer_plan)
 care_episodes = _on_folder(operations.care_episodes)
+patient_return_risk = _on_folder(operations.patient_return_risk)
 treatment_forecast = _on_folder(operations.treatment_forecast)
 
 # Diseases

@@ -262,3 +262,27 @@ def treatment_forecast(t: CareTables, year: int = 2022) -> DataFrame:
                          .when(F.col("mean") < F.col("same"), "mean").otherwise("same")).scalar()
     chosen = F.when(best == "both", F.col("both")).when(best == "mean", F.col("mean")).otherwise(F.col("same"))
     return forecasts(year).select("diseaseID", "month", chosen.cast("double").alias("forecast"), F.col("actual").cast("long").alias("actual"))
+
+
+def patient_return_risk(t: CareTables, year: int = 2022, weight: int = 20) -> DataFrame:
+    """Each patient's chance of a treatment in a year, and whether there was one.
+
+    Patients are grouped by their treatments in the year before and in all years
+    before that. A group's risk is the share of such patients who came back one
+    year earlier, drawn towards the share of all patients as if ``weight`` more
+    of them were in the group. The year itself teaches nothing.
+    """
+    visits = (t.treatments("patientID", F.year("date").alias("y"), where=F.col("patientID").isNotNull() & (F.col("date") < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))))
+              .groupBy("patientID", "y").agg(F.count(F.lit(1)).alias("n")))
+    group = ["recent", "older"]
+
+    def histories(target: int) -> DataFrame:
+        known = visits.groupBy("patientID").agg(*(F.sum(F.when(which, F.col("n")).otherwise(0)).alias(name) for name, which in (
+            ("recent", F.col("y") == target - 1), ("older", F.col("y") < target - 1), ("came", F.col("y") == target))))
+        rows = t.patient.select("patientID").join(known, "patientID", "left").na.fill(0, [*group, "came"])
+        return rows.select("patientID", F.least("recent", F.lit(6)).alias("recent"), F.least("older", F.lit(12)).alias("older"), (F.col("came") > 0).alias("treated"))
+
+    lessons = histories(year - 1).groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.count_if("treated").alias("back"))
+    overall = F.coalesce(lessons.agg(F.sum("back") / F.sum("n")).scalar(), F.lit(0.0))
+    back, n = F.coalesce("back", F.lit(0)), F.coalesce("n", F.lit(0))
+    return histories(year).join(lessons, group, "left").select("patientID", ((back + weight * overall) / (n + weight)).alias("risk"), "treated")

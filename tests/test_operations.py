@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.plans import operations
@@ -132,3 +133,15 @@ def test_treatments_close_together_form_an_episode(spark):
             expected.append((patient, e[0][1], e[-1][1], len(e), len({r[3] for r in e} - {None}), len(known), sum(balance[c] or 0 for c in known)))
     assert as_set(operations.care_episodes(t)) == sorted(expected)
     assert [e[3] for e in expected if e[0] == 9] == [3, 1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_return_risk_beats_the_share_of_all_patients(spark, data_dir, scale):
+    t = CareTables.from_folder(spark, f"{data_dir}/{scale}")
+    rows = {r.patientID: r for r in operations.patient_return_risk(t).collect()}
+    seen = {(r.patientID, r.y) for r in t.treatment.select("patientID", F.year("date").alias("y")).distinct().collect()}
+    assert len(rows) == t.patient.count() and all(r.treated == ((k, 2022) in seen) and 0 <= r.risk <= 1 for k, r in rows.items())
+    share = sum((k, 2021) in seen for k in rows) / len(rows)
+    assert sum((r.risk - r.treated) ** 2 for r in rows.values()) < sum((share - r.treated) ** 2 for r in rows.values())
+    before = CareTables.from_frames(spark, patient=t.patient, treatment=t.treatment.where("date < '2022-01-01'"))
+    assert {r.patientID: r.risk for r in operations.patient_return_risk(before).collect()} == {k: r.risk for k, r in rows.items()}
