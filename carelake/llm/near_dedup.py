@@ -10,13 +10,16 @@ threshold, and everything reachable over links is one component.
    indicators for half the hashing. They form 48 bands of 6, so a pair at 0.75
    is missed with a chance of 1 in 12,000, a pair at 0.8 with 1 in a million.
 2. Documents with the same set are linked at once; one of them stands for all.
-3. Documents with an equal band meet in a bucket. No bucket is gathered or
-   paired up: it names pivots, the other members are compared with them, and
-   members already known to be connected are not compared again. A large group
-   of copies is joined by its most central member, the first pivot. Buckets that
-   still hold several components then name 16 pivots, then 4096 and so on, until
-   all members have been one. Before texts are read, a sketch of one bit
-   for 256 of the indicators rules pairs out; at 0.75 it errs once in 14,000.
+3. Documents with an equal band meet in a bucket. First each document is
+   compared with one other: of the most central members of its buckets, the one
+   most like it. That joins nearly all of a large group of copies.
+4. Buckets that still hold several components then compare every member outside
+   their main component with all members of other components.
+
+Before texts are read, two summaries rule pairs out. The parity of the shingles
+in each of 512 cells differs in no more cells than the sets differ in shingles,
+so it loses no link; it settles short and middling texts. For long ones, a
+sketch of one bit for 256 of the indicators is off at 0.75 once in a billion.
 
 Null or empty texts have no shingles and are linked with nothing. Rows that
 share a key are separate documents. An empty table gives an empty result.
@@ -28,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.components import connected_components
@@ -39,10 +42,9 @@ from carelake.session import new_work_folder
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS, BAND_SIZE = 48, 6
-# Times as many pivots in the second round, and in each one after it.
-MORE_PIVOTS = 16, 256
 # Equal documents agree on all sketch bits, unrelated ones on half of them.
-SKETCH_BITS, LEAST_EQUAL_BITS = 256, 204
+SKETCH_BITS, LEAST_EQUAL_BITS = 256, 184
+PARITY_BITS = 512
 PERMUTATIONS = np.random.Generator(np.random.PCG64(8)).integers(0, 1 << 63, BANDS * BAND_SIZE // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -79,8 +81,20 @@ def bands(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.ascontiguousarray(total.T), bits.reshape(-1).view(np.int64).reshape(len(filled), SKETCH_BITS // 64)
 
 
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each row with shingles, whether each cell holds an odd number of them."""
+    filled = bounds[:-1][np.diff(bounds) > 0]
+    cells = hashes >> np.uint64(64 - PARITY_BITS.bit_length() + 1)
+    bits, words = np.uint64(1) << (cells & np.uint64(63)), cells >> np.uint64(6)
+    out = np.zeros((len(filled), PARITY_BITS // 64), np.uint64)
+    if len(filled):
+        for k in range(out.shape[1]):
+            out[:, k] = np.bitwise_xor.reduceat(np.where(words == k, bits, np.uint64(0)), filled)
+    return out
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: the size and two hashes of its set, and its bands."""
+    """Per document: the size and two hashes of its set, its bands and summaries."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_blocks(batch):
@@ -90,12 +104,12 @@ def signatures(docs: DataFrame) -> DataFrame:
                 same = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
                 found, sketch = bands(hashes, bounds)
                 filled = np.concatenate([[0], np.cumsum(sizes > 0)])
-                lists = [pa.ListArray.from_arrays(pa.array(filled * values.shape[1], pa.int32()), pa.array(values.reshape(-1).view(np.int64))) for values in (found, sketch)]
+                lists = [pa.ListArray.from_arrays(pa.array(filled * values.shape[1], pa.int32()), pa.array(values.reshape(-1).view(np.int64))) for values in (found, sketch, parities(hashes, bounds))]
                 yield pa.record_batch([part.column("key"), part.column("print"), pa.array(sizes), pa.array(same[0]), pa.array(same[1]), *lists],
-                                      ["key", "print", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+                                      ["key", "print", "n_shingles", "set_a", "set_b", "bands", "sketch", "parity"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"key {kind}, print long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
+    return docs.mapInArrow(sign, f"key {kind}, print long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>, parity array<long>")
 
 
 def similar(pairs: DataFrame, percent: int, words_each: int = SHINGLE_WORDS) -> DataFrame:
@@ -113,6 +127,19 @@ def similar(pairs: DataFrame, percent: int, words_each: int = SHINGLE_WORDS) ->
     return pairs.mapInArrow(confirm, "a long, b long")
 
 
+def unlike_bits(one: str, other: str, bits: int) -> Column:
+    """In how many bits two summaries differ."""
+    return sum(F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(bits // 64))
+
+
+def may_link(percent: int) -> Column:
+    """Whether the summaries of ``x`` and ``y`` leave a link possible."""
+    low, high = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+    return ((100 * low >= percent * high)
+            & ((100 + percent) * unlike_bits("x.parity", "y.parity", PARITY_BITS) <= (100 - percent) * (low + high))
+            & (unlike_bits("x.sketch", "y.sketch", SKETCH_BITS) <= SKETCH_BITS - LEAST_EQUAL_BITS))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: the key, ``print`` (a hash of its text),
     ``n_shingles``, ``component_id`` (the smallest key of its component) and
@@ -135,36 +162,38 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     members = firsts.select("row", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(sizes, "bucket"), "members")
-    # The member with most company comes first as a pivot.
+    # The member with most company is the most central one.
     company = members.groupBy("row").agg(F.sum("size").alias("company"))
-    nodes = stored(firsts.join(company, "row").select("row", "key", "print", "company", F.col("n_shingles").alias("n"), "sketch"), "nodes")
-    wanted = nodes.select("row", F.col("key").alias("own"), F.col("print").alias("own_print"))
-    texts = stored(plain.join(wanted, (F.col("print") == F.col("own_print")) & F.col("key").eqNullSafe(F.col("own")))
-                   .select("row", "text").dropDuplicates(["row"]), "texts")
-
-    sketches = nodes.select("row", "company", "n", "sketch")
-    links, labels = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "row long, component long")
-    pivots, most = 1, sizes.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0]
-    while most:
-        placed = members.select("bucket", "row").join(labels, "row", "left").withColumn("component", F.coalesce("component", "row"))
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-        active = stored(placed.join(mixed, "bucket", "left_semi").join(sketches, "row"), f"active_{pivots}")
-        last = pivots >= most
-        chosen = active.select("bucket", F.struct("row", "component", "n", "sketch").alias("p")) if last else (
-            active.groupBy("bucket", F.pmod(F.xxhash64("row"), F.lit(pivots)).alias("part"))
-            .agg(F.max_by(F.struct("row", "component", "n", "sketch"), F.struct("company", "row")).alias("p")).select("bucket", "p"))
-        equal = SKETCH_BITS - sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("p.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64))
-        low, high = F.least("p.n", "n"), F.greatest("p.n", "n")
-        pairs = (active.join(chosen, "bucket")
-                 .where((F.col("component") != F.col("p.component")) & (100 * low >= percent * high) & (equal >= LEAST_EQUAL_BITS))
-                 .select(F.greatest("row", "p.row").alias("a"), F.least("row", "p.row").alias("b")).distinct())
+    nodes = stored(firsts.join(company, "row").select("row", "key", "print", "company", F.col("n_shingles").alias("n"), "sketch", "parity"), "nodes")
+    summary = F.struct("n", "sketch", "parity")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"{name}_pairs")
+        rows = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+        wanted = nodes.join(rows, "row").select("row", F.col("key").alias("own"), F.col("print").alias("own_print"))
+        texts = stored(plain.join(wanted, (F.col("print") == F.col("own_print")) & F.col("key").eqNullSafe(F.col("own")))
+                       .select("row", "text").dropDuplicates(["row"]), f"{name}_texts")
         with_texts = (pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
                       .join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b"))
-        links = links.union(stored(similar(with_texts, percent), f"links_{pivots}"))
-        labels = connected_components(links).withColumnRenamed("node", "row")
-        if last:
-            break
-        pivots *= MORE_PIVOTS[pivots > 1]
+        return stored(similar(with_texts, percent), f"{name}_links")
+
+    ranked = members.select("bucket", "row").join(nodes.select("row", "company"), "row")
+    centres = ranked.groupBy("bucket").agg(F.max_by("row", F.struct("company", "row")).alias("b"))
+    met = members.join(centres, "bucket").where("row != b").select(F.col("row").alias("a"), "b").distinct()
+    likely = (met.join(nodes.select(F.col("row").alias("a"), summary.alias("x")), "a").join(nodes.select(F.col("row").alias("b"), summary.alias("y")), "b")
+              .where(may_link(percent)).select("a", "b", unlike_bits("x.sketch", "y.sketch", SKETCH_BITS).alias("unlike")))
+    links = linked(likely.groupBy("a").agg(F.min_by("b", F.struct("unlike", "b")).alias("b")), "central")
+    labels = connected_components(links).withColumnRenamed("node", "row")
+
+    placed = ranked.join(labels, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("component", F.struct("company", "row")).alias("main"))
+             .where("low != high").select("bucket", "main"))
+    open_members = stored(placed.join(mixed, "bucket").join(nodes.drop("company"), "row")
+                          .select("bucket", "main", F.struct("row", "component", "n", "sketch", "parity").alias("x")), "open_members")
+    outside = open_members.where("x.component != main").select("bucket", F.col("x").alias("y"))
+    rest = (open_members.join(outside, "bucket").where((F.col("x.component") != F.col("y.component")) & may_link(percent))
+            .select(F.greatest("x.row", "y.row").alias("a"), F.least("x.row", "y.row").alias("b")).distinct())
+    labels = connected_components(links.union(linked(rest, "other"))).withColumnRenamed("node", "row")
 
     shown = (signed.select("key", "print", "n_shingles", "row").join(own, "row", "left").withColumn("one", F.coalesce("one", "row"))
              .join(labels.withColumnRenamed("row", "one"), "one", "left").withColumn("component", F.coalesce("component", "one")))
