@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from carelake.operators.components import connected_components
-from carelake.llm.near_dedup import near_duplicates
+from carelake.llm.near_dedup import near_duplicates, parities
 
 
 def shingle_set(text):
@@ -61,6 +62,17 @@ def test_components_match_all_pairs(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected(docs)
 
 
+def test_parities_differ_in_no_more_cells_than_sets_in_shingles():
+    rng = np.random.default_rng(7)
+    for size in (1, 30, 400, 3000):
+        one = rng.integers(0, 1 << 64, size, dtype=np.uint64)
+        other = np.concatenate([one[size // 5:], rng.integers(0, 1 << 64, size // 7, dtype=np.uint64)])
+        first, second, same = parities(np.concatenate([one, other, one[::-1]]), np.cumsum([0, size, 0, len(other), size]))
+        unlike = int(np.bitwise_count(first ^ second).sum())
+        assert unlike <= len(np.setxor1d(one, other)) and (first == same).all()
+        assert unlike > 0 or size == 1
+
+
 @pytest.mark.parametrize("shape", ["path", "random", "none"])
 def test_connected_components(spark, shape):
     rng = random.Random(6)
