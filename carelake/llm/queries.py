@@ -55,7 +55,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+    counts = [(F.size("base") - F.size(F.array_remove("base.kind", kind))).cast("long").alias(f"n_{name}")
               for kind, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_list("base"), 256).alias("base_sha256"),
                         personal_data.span_list(F.concat("base", "added")).alias("spans"))

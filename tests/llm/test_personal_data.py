@@ -5,10 +5,12 @@ All addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from carelake.llm.personal_data import KINDS, find_personal_data, luhn, redact
+from carelake.llm.queries import personal_data_spans
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -36,6 +38,16 @@ def test_fixed_formats_match_regular_expressions(spark):
     assert rows((r.doc_id, [tuple(s) for s in r.base]) for r in got) == rows((i, expected(t) if len(t or "") < 5000 else []) for i, t in docs)
 
 
+def test_counts_by_kind(spark, tmp_path):
+    docs = [(1, "a@b.c d@e.f"), (2, "from 1.2.3.4 and 5.6.7.8 to +1 555 0100 200"), (3, "4242 4242 4242 4242 a@b.c 1.1.1.1"), (4, None), (5, "1.2.3.4 " * 3)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: tuple(r)[1:6] for r in personal_data_spans(spark, str(tmp_path)).collect()}
+    for i, text in docs:
+        spans = expected(text)
+        digest = hashlib.sha256(",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
+        assert got[i] == (*(sum(s[0] == k for s in spans) for k in range(4)), digest)
+
+
 def test_patterns_find_unseen_numbers_and_redaction_keeps_the_rest(spark):
     rng = random.Random(8)
     phone = lambda: f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
