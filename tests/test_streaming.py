@@ -74,6 +74,17 @@ def test_stock_stream_compaction_keeps_the_log(spark):
     assert result["equal"], result
 
 
+def test_a_micro_batch_of_many_pairs_is_joined_as_a_whole(spark):
+    rows = spark.range(3000).selectExpr("id % 1500 AS pharmacyID", "5L AS medicineID", "id AS seq", "CAST(id * 2 AS int) AS quantity").repartition(4)
+    root = tempfile.mkdtemp(prefix="run-pairs-", dir="/tmp")
+    stock.log_stock_batch(rows, 0, root)
+    log = stock.read_change_log(spark, root)
+    assert log.count() == 1500 and {r.quantity for r in log.collect()} == {3000}
+    assert len(log.inputFiles()) <= 8
+    events = stock.pair_events(rows, stock.last_rows(spark, root, 1))
+    assert "Python" not in events._jdf.queryExecution().toString() and events.where("kind = 'change'").count() == 0
+
+
 def test_stock_stream_continues_from_a_seed_snapshot(spark):
     # The snapshot already holds seq 1 (700 units) and seq 2 (40 units) for
     # two pairs; the stream brings later rows only.
