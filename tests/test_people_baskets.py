@@ -11,7 +11,7 @@ import pytest
 
 from carelake.plans.baskets import SMALL_BASKETS_SQL, medicine_baskets
 from carelake.plans.people import duplicate_people
-from carelake.sources.schemas import PERSON
+from carelake.sources.schemas import PERSON, SCHEMAS
 from carelake.sources.tables import CareTables
 from tests.compare import duckdb_rows
 from tests.helpers import as_set, tables
@@ -60,6 +60,19 @@ def test_sets_of_medicines(spark):
     assert medicine_baskets(tables(spark)).collect() == []
 
 
+def test_prescriptions_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(row):
+        read.add(1)
+        return row
+
+    rows = [(i, 1, 1, [(1, 1), (2, 1), (3 + i % 2, 1)]) for i in range(20)]
+    prescriptions = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(noted), SCHEMAS["prescription"])
+    found = medicine_baskets(CareTables.from_frames(spark, prescription=prescriptions)).collect()
+    assert len(found) == 2 * 5 + 3 * 2 and read.value == 20
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_small_sets_in_stored_prescriptions(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
