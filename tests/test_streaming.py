@@ -8,6 +8,7 @@ import os
 import shutil
 import tempfile
 
+from carelake.operators.sequence import assign_sequence
 from carelake.plans import changes
 from carelake.sources.schemas import ADDRESS, STOCK_UPDATE
 from carelake.sources.tables import stream_table
@@ -123,3 +124,19 @@ def test_streams_read_files_and_folders_alike(spark, tmp_path):
         _drain(places.start_place_log_stream(stream_table(spark, f"{tmp_path}/{kind}", "address"), root, f"{root}/_checkpoint"))
         logs.append(sorted((r.placeName, r.placeType) for r in places.read_place_log(spark, root).collect()))
     assert len(logs[0]) == 21 and logs[0] == logs[1]
+
+
+def test_logs_are_compared_as_multisets(spark):
+    batch = spark.createDataFrame([(1, 5), (1, 5), (2, None), (3, 7)], "medicineID long, quantity int")
+    stream = spark.createDataFrame([(1, 5), (2, None), (2, None), (2, None), (3, 7)], "medicineID long, quantity int")
+    compare = lambda a, b: tuple(compare_logs("stock", a, b, ["medicineID", "quantity"]).first())
+    assert compare(batch, stream) == ("stock", 4, 5, 1, 2, False)
+    assert compare(batch, batch) == ("stock", 4, 4, 0, 0, True)
+    assert compare(batch.limit(0), batch.limit(0)) == ("stock", 0, 0, 0, 0, True)
+
+
+def test_small_logs_are_numbered_in_few_tasks(spark):
+    rows = spark.range(1000).selectExpr("id AS seq").repartition(4)
+    numbered = assign_sequence(rows, "seq")
+    assert numbered.rdd.getNumPartitions() == 1
+    assert [r["id"] for r in numbered.orderBy("seq").collect()] == list(range(1, 1001))
