@@ -8,6 +8,8 @@ import os
 import pytest
 
 from carelake import jobs
+from carelake.plans import refresh
+from tests.helpers import tables
 
 REPORTS = sorted(n for n, j in vars(jobs).items() if getattr(j, "kind", "") == "report")
 
@@ -34,3 +36,11 @@ def test_column_pruning_reaches_the_scan(spark, data_dir):
     df = jobs.disease_claim_counts(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
     assert "ReadSchema: struct<treatmentID:bigint,diseaseID:bigint,claimID:bigint>" in plan
+
+
+@pytest.mark.parametrize("build", [refresh.claims_join, lambda t: t.prescriptions("lines")])
+def test_partitions_held_whole_are_not_merged(spark, build):
+    rows = build(tables(spark, treatment=[(1, None, 1, 1, 7)], claim=[(7, 10, "u")], insuranceplan=[("u", "p", 3)],
+                        insurancecompany=[(3, "c", None)], prescription=[(5, 1, 1, [(2, 4)])]))
+    assert rows.count() == 1
+    assert "REPARTITION_BY_NUM" in _plan(rows)
