@@ -10,6 +10,8 @@ from itertools import combinations
 import pytest
 
 from carelake.plans.baskets import SMALL_BASKETS_SQL, medicine_baskets
+from carelake.operators.components import connected_components
+from carelake.plans import people
 from carelake.plans.people import duplicate_people
 from carelake.sources.schemas import PERSON, SCHEMAS
 from carelake.sources.tables import CareTables
@@ -82,3 +84,22 @@ def test_small_sets_in_stored_prescriptions(spark, data_dir, scale):
         if len(items) < 4:
             found["|".join(map(str, items))] = r.prescriptions
     assert found == dict(duckdb_rows(folder, SMALL_BASKETS_SQL)[1])
+
+
+@pytest.mark.parametrize("few", [0, 3])
+def test_crowded_addresses_link_through_spellings(spark, monkeypatch, few):
+    monkeypatch.setattr(people, "FEW_NAMES", few)
+    test_names_one_character_apart(spark)
+
+
+def test_links_are_found_in_partitions_that_are_not_merged(spark, monkeypatch):
+    plans = []
+
+    def noted(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr(people, "connected_components", noted)
+    home = spark.createDataFrame([(1, "anna", None, None, 1), (2, "ana", None, None, 1), (3, "bert", None, None, 1)], PERSON)
+    assert as_set(duplicate_people(home)) == [(1, 1, 2), (2, 1, 2)]
+    assert "REPARTITION_BY_NUM" in plans[0] and "levenshtein" in plans[0]
