@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import columns as C
+from carelake.operators.dedupe import dealt_by_key
 from carelake.plans.patients import patient_cohorts_spec
 from carelake.plans.paths import prescriptions_with_treatment, residents, resident_treatment_counts
 from carelake.sources.tables import CareTables, explode_lines
@@ -45,7 +46,7 @@ def patient_summary(t: CareTables) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("prescriptions"), F.sum("q").alias("quantity")))
     homes = (t.person.select(F.col("personID").alias("patientID"), "addressID")
              .join(t.address.select("addressID", "city", "state"), "addressID").drop("addressID"))
-    rows = t.patient.select("patientID")
+    rows = dealt_by_key(t.patient.select("patientID"), "patientID")
     for part in (homes, treated, claimed, prescribed):
         rows = rows.join(part, "patientID", "left")
     total = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)

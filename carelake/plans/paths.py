@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.dedupe import dealt_by_key
 from carelake.sources.tables import CareTables
 
 
@@ -74,13 +75,10 @@ def joined_once(t: CareTables, feed: DataFrame, other: DataFrame, key: str) -> D
 
     ``other`` is reduced where the join needs it, and ``feed`` after the join,
     when its copies already share a partition: each feed is shuffled once.
-    The number of partitions is given, so that adaptive execution does not
-    merge them: a task holds its whole partition several times over.
     """
     if t.clean:
         return feed.join(other, key)
-    n = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
-    return feed.join(other.repartition(n, key).distinct(), key).distinct()
+    return feed.join(dealt_by_key(other, key).distinct(), key).distinct()
 
 
 def plans_with_company(t: CareTables) -> DataFrame:

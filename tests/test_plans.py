@@ -8,7 +8,7 @@ import os
 import pytest
 
 from carelake import jobs
-from carelake.plans import refresh
+from carelake.plans import operations, refresh
 from tests.helpers import tables
 
 REPORTS = sorted(n for n, j in vars(jobs).items() if getattr(j, "kind", "") == "report")
@@ -38,9 +38,9 @@ def test_column_pruning_reaches_the_scan(spark, data_dir):
     assert "ReadSchema: struct<treatmentID:bigint,diseaseID:bigint,claimID:bigint>" in plan
 
 
-@pytest.mark.parametrize("build", [refresh.claims_join, lambda t: t.prescriptions("lines")])
+@pytest.mark.parametrize("build", [refresh.claims_join, lambda t: t.prescriptions("lines"), lambda t: t.treatments("date"), operations.patient_summary])
 def test_partitions_held_whole_are_not_merged(spark, build):
     rows = build(tables(spark, treatment=[(1, None, 1, 1, 7)], claim=[(7, 10, "u")], insuranceplan=[("u", "p", 3)],
-                        insurancecompany=[(3, "c", None)], prescription=[(5, 1, 1, [(2, 4)])]))
+                        insurancecompany=[(3, "c", None)], patient=[(1, None, None)], prescription=[(5, 1, 1, [(2, 4)])]))
     assert rows.count() == 1
     assert "REPARTITION_BY_NUM" in _plan(rows)
