@@ -95,8 +95,8 @@ class Block:
         for begin, data, offsets in self.parts():
             if len(data) < self.length:
                 continue
-            sums, at = prefix_sums(_BYTE_CODES[data]), np.arange(len(data) - self.gram + 1)
-            hashes = hash_between(sums, at, at + self.gram)
+            sums = prefix_sums(_BYTE_CODES[data])
+            hashes = hash_between(sums, slice(len(data) - self.gram + 1), slice(self.gram, None))
             rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
             least = np.where(rows[self.length - 1:] == rows[:len(data) - self.length + 1], lowest(hashes, width), 0)
             edge = np.zeros(width - 1, np.uint64)

@@ -14,7 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+# Small enough for the arrays made from a block, eight bytes for each of text, to stay in a CPU's cache.
+BLOCK_BYTES = 256 << 10
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -99,7 +100,7 @@ def prefix_sums(codes: np.ndarray) -> np.ndarray:
     return sums
 
 
-def hash_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_between(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     _, down = powers(len(sums))
     return mix((sums[ends] - sums[starts]) * down[starts])
 
