@@ -50,6 +50,8 @@ MATCHES = 1, 2, 4, 8
 COMPARISON = 32
 # Sizes are grouped into ranges of this ratio.
 RANGE = 1.04
+# Bits that tell most of the texts nobody asks for: 8 MB, however many rows there are.
+MARKS = 1 << 26
 
 
 def shingle_lists(docs: DataFrame, percent: int, sample: float) -> DataFrame:
@@ -136,6 +138,18 @@ def across_components(rows: DataFrame, labels: DataFrame, percent: int) -> DataF
                            & (F.col("y.inside") | (F.col("x.row") > F.col("y.row"))) & early_enough("x", "y", percent)))
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, column: str, marks: int = MARKS) -> DataFrame:
+    """The rows whose ``column`` (a hash) is in ``wanted``'s only column, and a
+    few others: what a join would move for nothing is left out before it."""
+    mark = lambda name: F.pmod(name, F.lit(marks))
+    maps = wanted.select(mark(*wanted.columns).alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    place = F.bitmap_bit_position(mark(column))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(mark(column))).join(F.broadcast(maps), "bucket")
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: the key, ``n_shingles`` and ``component_id``, the
     smallest key of its component."""
@@ -155,9 +169,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     repeats = stored(own.where("row != one").select("row"), "repeats")
 
     found = stored(prefixes(lists.join(repeats, "row", "left_anti"), percent), "prefixes")
-    wanted = stored(lists.join(found.select("row"), "row", "left_semi").select("row", F.col("key").alias("own"), F.col("print").alias("own_print")), "wanted")
-    texts = stored(plain.join(wanted, (F.col("print") == F.col("own_print")) & F.col("key").eqNullSafe(F.col("own")))
-                   .select("row", "text").dropDuplicates(["row"]), "texts")
+    # Copies of a text are told apart by their key, which spreads them over the partitions.
+    wanted = stored(lists.join(found.select("row"), "row", "left_semi").select("row", "print", F.xxhash64("key").alias("own")), "wanted")
+    asked = maybe_among(plain.select("print", F.xxhash64("key").alias("own"), "text"), wanted.select("print"), "print")
+    texts = stored(asked.join(wanted, ["print", "own"]).dropDuplicates(["row", "print", "own"]).select("row", "text"), "texts")
     costly = texts.join(found.where(F.exists("prefix", lambda s: s["docs"] >= COMMON)).select("row"), "row", "left_semi")
     again = prefixes(shingle_lists(costly, percent, 1), percent)
 

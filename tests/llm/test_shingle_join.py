@@ -59,3 +59,13 @@ def test_no_link_is_lost(spark, seed, monkeypatch):
 
 def test_no_documents(spark):
     assert shingle_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_texts_nobody_asks_for_are_left_out_before_the_join(spark):
+    rows = spark.range(20000).selectExpr("id", "xxhash64(id) AS print")
+    wanted = rows.where("id % 100 = 0").selectExpr("print AS own_print")
+    kept = {r.id for r in shingle_join.maybe_among(rows, wanted, "print").collect()}
+    assert kept >= set(range(0, 20000, 100)) and len(kept) < 210
+    few = {r.id for r in shingle_join.maybe_among(rows, wanted, "print", marks=1000).collect()}
+    assert few >= set(range(0, 20000, 100)) and len(few) < 5000
+    assert shingle_join.maybe_among(rows, wanted.limit(0), "print").count() == 0
