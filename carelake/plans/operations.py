stock_at_treatment: look up stock in the time each report was current

Symptom: the query wrote 729 MB and read 848 MB of shuffle for 0.07 GB of tables.
Evidence: the prescribed medicines were listed twice, once for the result and once for the days to look up, and those days were shuffled three more times.
Fix: each stock report gets the days on which it was current, and the medicines are joined to it by pharmacy, medicine and year. They are listed once, and only the small stock table is put in order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1508 -> 796 s, shuffle 8.19 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.48 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 503 -> 273 MB; at 6 GB of input CPU 6471 -> 3326 s, shuffle 49.20 -> 27.78 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.85 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1384 -> 802 s, shuffle 7.93 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.47 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 503 -> 338 MB.

@@ -130,23 +130,26 @@ def stock_at_treatment(t: CareTables) -> DataFrame:
     """Every prescribed medicine with the stock its pharmacy last reported up to
     the day of the treatment.
 
-    Reports are first reduced to the highest ``seq`` of each day and questions
-    to one for each day, so even the busiest pharmacy's medicine has two rows a
-    day to put in order, however often it is prescribed.
+    A report is current from its day until the day of one with a higher ``seq``.
+    It is listed under each year of treatments in that time, so a line is compared
+    with at most one report for each day of its year, however long the history is.
     """
     lines = (explode_lines(t.prescriptions("pharmacyID", "treatmentID", "lines"), ["pharmacyID", "treatmentID"]).where(F.col("medicineID").isNotNull())
              .groupBy("prescriptionID", "medicineID", "pharmacyID", "treatmentID").agg(F.sum("quantity").cast("long").alias("quantity"))
              .join(t.treatments("date"), "treatmentID", "left").drop("treatmentID"))
     pair = ["pharmacyID", "medicineID"]
-    reported = (t.stock_update.where(F.col("updated_at").isNotNull()).groupBy(*pair, F.to_date("updated_at").alias("date"))
-                .agg(F.max(F.struct("seq", "quantity", "updated_at")).alias("report"), F.lit(False).alias("asked")))
-    asked = (lines.select(*pair, "date").where(F.col("date").isNotNull() & F.col("pharmacyID").isNotNull()).distinct()
-             .select(*pair, "date", F.lit(None).cast(reported.schema["report"].dataType).alias("report"), F.lit(True).alias("asked")))
-    so_far = Window.partitionBy(*pair).orderBy("date").rangeBetween(Window.unboundedPreceding, 0)
-    known = reported.union(asked).withColumn("last", F.max("report").over(so_far)).where("asked").select(*pair, "date", "last")
-    return lines.join(known, [*pair, "date"], "left").select(
-        "prescriptionID", "medicineID", "pharmacyID", "date", "quantity", F.col("last.quantity").cast("long").alias("in_stock"),
-        F.col("last.updated_at").cast("timestamp_ntz").alias("reported_at"))
+    in_order = Window.partitionBy(*pair).orderBy("since")
+    reports = (t.stock_update.where(F.col("updated_at").isNotNull()).groupBy(*pair, F.to_date("updated_at").alias("since"))
+               .agg(F.max(F.struct("seq", "quantity", "updated_at")).alias("report"))
+               .withColumn("last", F.max("report").over(in_order)).where(F.col("report") == F.col("last"))
+               .withColumn("until", F.lead("since").over(in_order)))
+    years = t.treatment.select(F.year("date").alias("year")).distinct()
+    current = reports.join(F.broadcast(years), F.col("year").between(F.year("since"), F.coalesce(F.year("until"), F.col("year"))))
+    then = [F.col(f"line.{c}") == F.col(f"stock.{c}") for c in pair] + [
+        F.year("date") == F.col("year"), F.col("date") >= F.col("since"), F.col("until").isNull() | (F.col("date") < F.col("until"))]
+    return lines.alias("line").join(current.alias("stock"), then, "left").select(
+        "prescriptionID", "line.medicineID", "line.pharmacyID", "date", "quantity", F.col("report.quantity").cast("long").alias("in_stock"),
+        F.col("report.updated_at").cast("timestamp_ntz").alias("reported_at"))
 
 
 STOCK_AT_TREATMENT_SQL = """

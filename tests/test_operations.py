@@ -85,6 +85,21 @@ def test_stock_last_reported_before_the_treatment(spark):
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
 
 
+def test_stock_stays_current_over_the_years(spark):
+    at = lambda *day: dt.datetime(*day, 23, 59)
+    # The report of June 2021 has a lower seq than the one before it.
+    stock = [(1, 5, 50, 0, 1, at(2019, 12, 31)), (1, 5, None, 0, 3, at(2021, 1, 1)), (1, 5, 99, 0, 2, at(2021, 6, 1)), (1, 5, 7, 0, 9, at(2030, 1, 1)), (1, 6, 8, 0, 4, None)]
+    days = {1: D(2019, 12, 30), 2: D(2019, 12, 31), 3: D(2020, 12, 31), 4: D(2021, 1, 1), 5: D(2025, 7, 7), 6: None}
+    prescriptions = [(10 + i, 1, i, [(5, 1), (5, 2), (6, None)]) for i in days] + [(20, 1, None, [(5, 1)]), (21, 1, 404, [(5, 1)]), (22, None, 5, [(5, 1)]), (23, 1, 5, []), (24, 1, 5, None)]
+    t = tables(spark, stock_update=stock * 2, treatment=[(i, day, 1, 1, None) for i, day in days.items()] * 2, prescription=prescriptions * 2)
+    known = {2: (50, at(2019, 12, 31)), 3: (50, at(2019, 12, 31)), 4: (None, at(2021, 1, 1)), 5: (None, at(2021, 1, 1))}
+    expected = [(10 + i, 5, 1, day, 3, *known.get(i, (None, None))) for i, day in days.items()] + [(10 + i, 6, 1, day, None, None, None) for i, day in days.items()]
+    expected += [(20, 5, 1, None, 1, None, None), (21, 5, 1, None, 1, None, None), (22, 5, None, days[5], 1, None, None)]
+    assert as_set(operations.stock_at_treatment(t)) == sorted(expected, key=lambda r: r[:2])
+    nothing = CareTables.from_frames(spark, prescription=t.prescription)
+    assert {r[3:] for r in as_set(operations.stock_at_treatment(nothing))} == {(None, q, None, None) for q in (None, 1, 3)}
+
+
 def test_surplus_goes_to_shortages_in_the_city(spark):
     rng = random.Random(8)
     cities = [("C", "AL"), ("C", "AZ"), ("D", None)]

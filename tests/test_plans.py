@@ -44,3 +44,8 @@ def test_partitions_held_whole_are_not_merged(spark, build):
                         insurancecompany=[(3, "c", None)], patient=[(1, None, None)], prescription=[(5, 1, 1, [(2, 4)])]))
     assert rows.count() == 1
     assert "REPARTITION_BY_NUM" in _plan(rows)
+
+
+def test_prescribed_medicines_are_listed_once_for_the_stock_then_held(spark):
+    plan = _plan(operations.stock_at_treatment(tables(spark, prescription=[(5, 1, 1, [(2, 4)])])))
+    assert plan.count("Generate explode") == 1
