restore_database: settle and count the statements in one pass

Symptom: the restore read 8.88 million rows for 1.15 million statements.
Evidence: each table's statements were read and parsed twice, once to settle them and once to find the first row of each key, and the settled rows were read again to count them.
Fix: the first row of a key is found by a window over the rows with that key, and the rows are counted while they are written.
Effect: at 1 GB of input CPU 1249 -> 779 s, shuffle 1.67 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.48 GB, longest task 48 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6855 -> 2421 s, shuffle 10.01 -> 9.08 GB, spill 0.00 -> 0.00 GB, read 25.99 -> 21.07 GB, longest task 99 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1324 -> 598 s, shuffle 1.67 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.47 GB, longest task 50 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -10,15 +10,15 @@ that wrote it would have done, in the order of the script:
 * a statement that cannot be read, or has a value of the wrong type, is rejected.
 
 A rejected row doesn't take its key, so a later sound row with it is loaded. The
-first row of a key is found by a grouped minimum of the statements' places, not
-by replaying them in one task.
+first row of a key is found among the rows with that key, not by replaying the
+script in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.sources import store
@@ -45,9 +45,10 @@ def settle(statements: DataFrame, table: str) -> DataFrame:
                             *((F.col(f"row.{c}").isNull(), f"{c} is null") for c in (key, *NOT_NULL_COLUMNS.get(table, ()))),
                             *((F.length(f"row.{c}") > n, f"{c} is too long") for c, n in limits.items())])
     rows = rows.withColumn("row", F.struct(*cut)).withColumn("reason", broken).withColumn("key", F.col(f"row.{key}"))
-    first = rows.where(F.col("reason").isNull()).groupBy("key").agg(F.min("place").alias("first"))
+    # Broken rows take no key, so each stands alone, however many have a null there.
+    same_key = Window.partitionBy("key", F.when(F.col("reason").isNotNull(), F.col("place")))
     late = F.col("reason").isNull() & (F.col("place") != F.col("first"))
-    return (rows.join(first, "key", "left")
+    return (rows.withColumn("first", F.min("place").over(same_key))
             .withColumn("fate", F.when(late & F.col("lenient"), IGNORED).when(late | F.col("reason").isNotNull(), REJECTED).otherwise(LOADED))
             .select("line", "row", "fate", F.when(late, f"{key} is already loaded").otherwise(F.col("reason")).alias("reason")))
 
@@ -67,13 +68,16 @@ def restore_tables(spark: SparkSession, dumps: str, root: str) -> DataFrame:
     statements = store.read_stored(spark, root, "statements")
     store.write_table(statements.where(~F.col("table").isin(*TABLES) | F.col("table").isNull()).select("line"), root, "unreadable_lines")
 
+    fates = (LOADED, IGNORED, REJECTED)
     aside, counts = [], []
     for table in TABLES:
-        store.write_table(settle(statements.where(F.col("table") == table), table), root, f"{table}_statements")
+        # Counted while they are written, not by reading them again.
+        written = Observation()
+        store.write_table(settle(statements.where(F.col("table") == table), table).observe(
+            written, F.count(F.lit(1)).alias("statements"), *(F.count_if(F.col("fate") == fate).alias(fate) for fate in fates)), root, f"{table}_statements")
         settled = store.read_stored(spark, root, f"{table}_statements")
         store.write_table(settled.where(F.col("fate") == LOADED).select("row.*"), root, table)
         aside.append(settled.where(F.col("fate") != LOADED).select(F.lit(table).alias("table"), "fate", "reason", "line"))
-        counts.append(settled.agg(F.count(F.lit(1)).alias("statements"), *(F.count_if(F.col("fate") == fate).alias(fate) for fate in (LOADED, IGNORED, REJECTED)))
-                      .select(F.lit(table).alias("table"), "statements", LOADED, IGNORED, REJECTED))
+        counts.append((table, *(written.get[c] for c in ("statements", *fates))))
     store.write_table(reduce(DataFrame.union, aside), root, "set_aside")
-    return reduce(DataFrame.union, counts)
+    return spark.createDataFrame(counts, f"table string, statements long, {LOADED} long, {IGNORED} long, {REJECTED} long")

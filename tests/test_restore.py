@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from carelake.sources import restore, store
+from carelake.sources.loaders import dump_lines
 from tests.helpers import as_set
 
 SCRIPT = """DROP TABLE IF EXISTS person;
@@ -44,3 +45,19 @@ def test_statements_are_settled_in_order(spark, tmp_path, again):
         ("person", "rejected", "personID is already loaded"), ("person", "rejected", "gender is too long"), ("person", "rejected", "personID is null"),
         ("person", "rejected", "unreadable"), ("person", "rejected", "unreadable")])
     assert as_set(store.read_stored(spark, root, "unreadable_lines")) == [("INSERT nonsense;",)]
+
+
+def test_statements_are_read_once_to_settle_them(spark, tmp_path):
+    (tmp_path / "dump").mkdir()
+    # Broken rows with the key of a sound one, or with none, don't take part.
+    rows = ["(NULL, 'a', '')", "(NULL, 'b', '')", "(7, NULL, '')", "(7, 'c', '')", "(7, 'd', '')", "(7, 'e', NULL)", "(8, 'f', '')", "(7, 'c', '')"]
+    (tmp_path / "dump" / "all.sql").write_text("".join(f"INSERT INTO disease VALUES {row};\n" for row in rows))
+    settled = restore.settle(dump_lines(spark, f"{tmp_path}/dump"), "disease")
+    assert settled._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 1
+    assert as_set(settled, "row.diseaseID", "row.diseaseName", "fate", "reason") == [
+        (None, "a", "rejected", "diseaseID is null"), (None, "b", "rejected", "diseaseID is null"), (7, None, "rejected", "diseaseName is null"),
+        (7, "c", "loaded", None), (7, "c", "rejected", "diseaseID is already loaded"), (7, "d", "rejected", "diseaseID is already loaded"),
+        (7, "e", "rejected", "description is null"), (8, "f", "loaded", None)]
+    counts = restore.restore_tables(spark, f"{tmp_path}/dump", f"{tmp_path}/stored")
+    assert "FileScan" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert ("disease", 8, 2, 0, 6) in as_set(counts)
