@@ -169,18 +169,22 @@ def care_episodes(t: CareTables, gap_days: int = 30) -> DataFrame:
     Episodes are found on the distinct days of a patient, so a patient with
     very many treatments has no more rows in order than there are days.
     """
-    treated = t.treatments("patientID", "date", "diseaseID", "claimID", where=F.col("patientID").isNotNull() & F.col("date").isNotNull())
+    known = F.col("patientID").isNotNull() & F.col("date").isNotNull()
+    treated = t.treatments("patientID", "date", "diseaseID", "claimID", where=known)
     in_order = Window.partitionBy("patientID").orderBy("date")
     opens = F.coalesce(F.date_diff("date", F.lag("date").over(in_order)) > gap_days, F.lit(True))
-    days = (treated.select("patientID", "date").distinct().withColumn("opened", F.when(opens, F.col("date")))
+    # Copies of a treatment change neither the days nor the claims of an episode.
+    delivered = t.treatment.where(known)
+    days = (delivered.select("patientID", "date").distinct().withColumn("opened", F.when(opens, F.col("date")))
             .withColumn("first_date", F.max("opened").over(in_order)).drop("opened"))
-    placed = treated.join(days, ["patientID", "date"])
     episode = ["patientID", "first_date"]
-    rows = (placed.groupBy(*episode, "diseaseID").agg(F.max("date").alias("last"), F.count(F.lit(1)).alias("n"))
-            .groupBy(*episode).agg(F.max("last").alias("last_date"), F.sum("n").alias("treatments"), F.count("diseaseID").alias("diseases")))
-    claimed = (placed.where(F.col("claimID").isNotNull()).select(*episode, "claimID").distinct().join(t.claims("balance"), "claimID")
-               .groupBy(*episode).agg(F.count(F.lit(1)).alias("claims"), F.sum("balance").alias("balance")))
-    return rows.join(claimed, episode, "left").na.fill(0, ["claims", "balance"]).select(*episode, "last_date", "treatments", "diseases", "claims", "balance")
+    diseases = (treated.join(days, ["patientID", "date"]).groupBy(*episode, "diseaseID")
+                .agg(F.max("date").alias("last"), F.count(F.lit(1)).alias("n")))
+    claims = (delivered.where(F.col("claimID").isNotNull()).select("patientID", "date", "claimID").join(days, ["patientID", "date"])
+              .select(*episode, "claimID").distinct().join(t.claims("balance"), "claimID"))
+    return diseases.unionByName(claims, allowMissingColumns=True).groupBy(*episode).agg(
+        F.max("last").alias("last_date"), F.sum("n").alias("treatments"), F.count("diseaseID").alias("diseases"),
+        F.count("claimID").alias("claims"), F.coalesce(F.sum("balance"), F.lit(0)).alias("balance"))
 
 
 CARE_EPISODES_SQL = """

@@ -150,6 +150,16 @@ def test_treatments_close_together_form_an_episode(spark):
     assert [e[3] for e in expected if e[0] == 9] == [3, 1]
 
 
+def test_a_claim_counts_once_in_each_episode(spark):
+    rows = [(1, D(2022, 1, 1), 1, 5, 7), (2, D(2022, 1, 9), 1, 5, 7), (3, D(2022, 6, 1), 1, None, 7), (4, D(2022, 6, 1), 1, None, 8), (5, D(2022, 6, 1), 2, 5, 8),
+            (6, D(2022, 6, 1), 3, 5, 404), (7, D(2022, 6, 1), 4, 5, None), (8, None, 4, 5, 7), (9, D(2022, 6, 1), None, 5, 7)]
+    t = tables(spark, treatment=rows * 2, claim=[(7, 10, "U"), (8, None, "U")] * 2)
+    june = D(2022, 6, 1)
+    assert as_set(operations.care_episodes(t)) == [
+        (1, D(2022, 1, 1), D(2022, 1, 9), 2, 1, 1, 10), (1, june, june, 2, 0, 2, 10), (2, june, june, 1, 1, 1, 0), (3, june, june, 1, 1, 0, 0), (4, june, june, 1, 1, 0, 0)]
+    assert as_set(operations.care_episodes(CareTables.from_frames(spark, claim=t.claim))) == []
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_return_risk_beats_the_share_of_all_patients(spark, data_dir, scale):
     t = CareTables.from_folder(spark, f"{data_dir}/{scale}")

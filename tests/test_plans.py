@@ -49,3 +49,8 @@ def test_partitions_held_whole_are_not_merged(spark, build):
 def test_prescribed_medicines_are_listed_once_for_the_stock_then_held(spark):
     plan = _plan(operations.stock_at_treatment(tables(spark, prescription=[(5, 1, 1, [(2, 4)])])))
     assert plan.count("Generate explode") == 1
+
+
+def test_copies_of_treatments_are_looked_for_once_for_episodes(spark):
+    plan = _plan(operations.care_episodes(tables(spark, treatment=[(1, None, 1, 1, 7)], claim=[(7, 10, "u")])))
+    assert plan.count("REPARTITION_BY_NUM") == 2  # treatments and claims
